@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import json as J
+from tidemark.functions.once import with_computed
 from tidemark.functions.text import KEY_CHARS, differs, first_failure, is_blank, is_valid_key, whole_match
 from tidemark.functions.times import has_offset_shape, parse_offset_time
 from tidemark.spec import ENVELOPE_HEAD, TableSpec
@@ -27,10 +28,10 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     The variant parse is strict about repeated members unless the DataFrame's
     session sets ``spark.sql.variant.allowDuplicateKeys``.
     """
-    step1 = df.withColumn(_TEXT, J.utf8_text(F.col(body)))
-    step2 = step1.withColumn(_DOC, J.single_document(F.col(_TEXT)))
-    step3 = step2.withColumn(_OBJ, J.as_object(F.col(_DOC)))
-    return step3.withColumn(_POBJ, J.as_object(J.member(F.col(_OBJ), "payload")))
+    step1 = with_computed(df, {_TEXT: J.utf8_text(F.col(body))})
+    step2 = with_computed(step1, {_DOC: J.single_document(F.col(_TEXT))})
+    step3 = with_computed(step2, {_OBJ: J.as_object(F.col(_DOC))})
+    return with_computed(step3, {_POBJ: J.as_object(J.member(F.col(_OBJ), "payload"))})
 
 
 def _m(name: str) -> Column:
@@ -325,9 +326,9 @@ def with_receiver_verdict(deliveries: DataFrame, spec: TableSpec, keep_envelope:
     parsed, env = parsed_envelope(spec)
     d = decode_bodies(deliveries)
     cols = [c for c in deliveries.columns]
-    d = d.select(*cols, parsed.alias("_parsed"), env.alias("_e"))
+    d = with_computed(d, {"_parsed": parsed, "_e": env}, keep=cols)
     reason = first_failure(receiver_rules(spec, F.col("_parsed"), F.col("_e")))
-    out = d.select(*cols, "_e", reason.alias("reason"))
+    out = with_computed(d, {"reason": reason}, keep=[*cols, "_e"])
     return out if keep_envelope else out.drop("_e")
 
 
@@ -346,8 +347,8 @@ def envelope_validate(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
 def envelope_validate_replay(records: DataFrame, spec: TableSpec) -> DataFrame:
     """The replay profile's verdict for each stored audit record."""
     d = decode_bodies(records)
-    reason = first_failure(replay_rules(spec))
-    return d.select("audit_path", "event_id", reason.alias("reason")).withColumn("valid", F.col("reason").isNull())
+    d = with_computed(d, {"reason": first_failure(replay_rules(spec))}, keep=["audit_path", "event_id"])
+    return d.withColumn("valid", F.col("reason").isNull())
 
 
 def field_drift(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
@@ -388,20 +389,20 @@ def validator_disagreements(deliveries: DataFrame, spec: TableSpec) -> DataFrame
     """
     parsed, env = parsed_envelope(spec)
     d = decode_bodies(deliveries)
-    d = d.select(
-        "partition",
-        "sequence_number",
-        parsed.alias("_parsed"),
-        env.alias("_e"),
-        first_failure(replay_rules(spec)).alias("replay_reason"),
-        (F.size(schema_violations(spec)) == 0).alias("schema_valid"),
+    d = with_computed(
+        d,
+        {
+            "_parsed": parsed,
+            "_e": env,
+            "replay_reason": first_failure(replay_rules(spec)),
+            "schema_valid": F.size(schema_violations(spec)) == 0,
+        },
+        keep=["partition", "sequence_number"],
     )
-    d = d.select(
-        "partition",
-        "sequence_number",
-        first_failure(receiver_rules(spec, F.col("_parsed"), F.col("_e"))).alias("receiver_reason"),
-        "replay_reason",
-        "schema_valid",
+    d = with_computed(
+        d,
+        {"receiver_reason": first_failure(receiver_rules(spec, F.col("_parsed"), F.col("_e")))},
+        keep=["partition", "sequence_number", "replay_reason", "schema_valid"],
     )
     out = d.select(
         "partition",

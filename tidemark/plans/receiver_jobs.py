@@ -3,14 +3,53 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.operators import validate
+from tidemark.operators import receive, validate
 from tidemark.session import tolerant_session
-from tidemark.sources.tables import read_table
+from tidemark.sources.store import materialize, new_run_dir, read_store, write_capture
+from tidemark.sources.tables import AUDIT_RECORDS, read_deliveries, read_table
 from tidemark.spec import vehicle_signals_spec
+from tidemark.streaming.receiver import ReceiverFolders, process_deliveries
 
 SPEC = vehicle_signals_spec()
 
+TELEMETRY_SCHEMA = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("partition", T.StringType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("sequence_number", T.LongType()),
+        T.StructField("event_id", T.StringType()),
+        T.StructField("catalog", T.StringType()),
+        T.StructField("schema", T.StringType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("primary_key", T.StringType()),
+        T.StructField("change_type", T.StringType()),
+        T.StructField("commit_version", T.LongType()),
+        T.StructField("commit_timestamp", T.TimestampType()),
+        T.StructField("enqueued_time", T.TimestampType()),
+        T.StructField("receiver_latency_ms", T.DoubleType()),
+        T.StructField("duplicate", T.BooleanType()),
+        T.StructField("failure_type", T.StringType()),
+        T.StructField("capture_id", T.StringType()),
+    ]
+)
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.StringType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("sequence_number", T.LongType()),
+        T.StructField("enqueued_time", T.TimestampType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("body", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("capture_id", T.StringType()),
+    ]
+)
+
 
 def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict typed decoding of every delivered body."""
@@ -43,3 +82,87 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def validator_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries on which the three validators disagree."""
     return validate.validator_disagreements(read_table(spark, data_dir, "deliveries"), SPEC)
+
+
+# ---------------------------------------------------------------------------
+# Positions, capture and outcomes
+
+
+def delivery_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised log position of every delivery."""
+    return receive.delivery_positions(read_table(spark, data_dir, "deliveries"))
+
+
+def receiver_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receiver latency of every delivery, clamped at zero."""
+    return receive.receiver_latency(read_table(spark, data_dir, "deliveries"))
+
+
+def audit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated audit path of every delivered envelope that passes validation."""
+    return receive.audit_paths(receive.classify_receipt(read_deliveries(spark, data_dir), SPEC))
+
+
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    receipt = materialize(receive.classify_receipt(read_deliveries(spark, data_dir), SPEC))
+    store = read_table(spark, data_dir, "audit_records").select("audit_path")
+    return receive.classify_duplicates(receipt, store)
+
+
+def duplicate_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Created-or-duplicate flag of every valid delivery, by audit path and order."""
+    return receive.duplicate_flags(_classified(spark, data_dir))
+
+
+def audit_capture(spark: SparkSession, data_dir: str, capture_id: str | None = None) -> DataFrame:
+    """Store the first body of every new audit path; return the stored records.
+
+    Writes into a fresh audit folder of this run, partitioned by commit day,
+    with the existing ``audit_records`` table as the store already holding paths.
+    """
+    run = new_run_dir(spark, "audit-capture")
+    capture_id = capture_id or f"capture-{run.rsplit('-', 1)[-1]}"
+    folders = ReceiverFolders.under(run)
+    received = materialize(_classified(spark, data_dir))
+    write_capture(receive.new_audit_records(received, capture_id), folders.audit)
+    return read_store(spark, folders.audit, AUDIT_RECORDS).select(
+        "audit_path", "event_id", "commit_date", "body", "capture_id"
+    )
+
+
+def _receive_run(spark: SparkSession, data_dir: str, capture_id: str | None, name: str):
+    run = new_run_dir(spark, name)
+    capture_id = capture_id or f"capture-{run.rsplit('-', 1)[-1]}"
+    folders = ReceiverFolders.under(run)
+    base = read_table(spark, data_dir, "audit_records")
+    received = process_deliveries(read_deliveries(spark, data_dir), SPEC, folders, capture_id, base)
+    return received, folders
+
+
+def receive_deliveries_batch(spark: SparkSession, data_dir: str, capture_id: str | None = None) -> DataFrame:
+    """Resolve, validate, capture once and report every consumed delivery.
+
+    Appends new audit records, telemetry and rejects under a run folder and
+    returns one outcome row per delivery.
+    """
+    received, _ = _receive_run(spark, data_dir, capture_id, "receive-batch")
+    return receive.outcome_columns(received)
+
+
+def telemetry_events(spark: SparkSession, data_dir: str, capture_id: str | None = None) -> DataFrame:
+    """The telemetry rows a receiver run appends, one per non-position-error delivery."""
+    _, folders = _receive_run(spark, data_dir, capture_id, "receive-telemetry")
+    return read_store(spark, folders.telemetry, TELEMETRY_SCHEMA).drop("capture_id")
+
+
+def quarantine_rejects(spark: SparkSession, data_dir: str, capture_id: str = "quarantine") -> DataFrame:
+    """Every delivery the receiver refuses, with its raw body and reason.
+
+    A rerun with the same capture id replaces the quarantine contents.
+    """
+    run = new_run_dir(spark, "quarantine")
+    receipt = receive.classify_receipt(read_deliveries(spark, data_dir), SPEC)
+    rows = receive.quarantine_rows(receipt.where(F.col("outcome") != "valid")).withColumn("capture_id", F.lit(capture_id))
+    folder = f"{run}/quarantine"
+    write_capture(rows, folder, ("capture_id",))
+    return read_store(spark, folder, QUARANTINE_SCHEMA).drop("capture_id")

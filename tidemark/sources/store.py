@@ -71,20 +71,48 @@ def append_audit(records: DataFrame, audit_dir: str) -> None:
     records.select(*cols).write.mode("append").partitionBy("commit_date").parquet(audit_dir)
 
 
-def messages_as_deliveries(messages: DataFrame, partition: str = "0") -> DataFrame:
-    """Present log messages in the shape of consumed deliveries.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
 
-    Used when a job feeds its own output to the receiver (replay, restart);
-    position columns are derived from the message order within the log.
+
+def folder_has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+
+
+def write_capture(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ("commit_date", "capture_id")) -> None:
+    """Write rows of one capture so that a retry of the same capture replaces
+    only what that capture wrote before (dynamic partition overwrite).
+
+    Every row must carry its ``capture_id``; other captures' files are never
+    touched, so stored paths are never rewritten.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(folder)
+    )
+
+
+def read_store(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """A folder written by ``write_capture``; empty when nothing was written yet."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage, in the shared checkpoint folder.
+
+    Used where one expensive projection (body decoding) feeds several
+    branches of a plan, so it is not recomputed per branch.
     """
-    return messages.select(
-        F.lit(partition).alias("partition"),
-        F.lit(None).cast("string").alias("partition_context"),
-        F.lit(None).cast("string").alias("offset"),
-        F.lit(None).cast("long").alias("sequence_number"),
-        F.lit(None).cast("timestamp").alias("enqueued_time"),
-        F.col("key").alias("partition_key"),
-        F.col("key"),
-        F.col("value").cast("binary").alias("body"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-    ).select(*[f.name for f in DELIVERIES.fields])
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
