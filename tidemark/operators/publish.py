@@ -150,3 +150,24 @@ def change_row_checks(changes: DataFrame, spec: TableSpec) -> DataFrame:
         .select(F.col(spec.key), F.col(COMMIT_VERSION), F.col(CHANGE_TYPE), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def table_diff_messages(before: DataFrame, after: DataFrame, spec: TableSpec, version: int, ts: Column) -> DataFrame:
+    """Diff two states of any keyed table and encode the publishable changes.
+
+    Zone-less time columns are read as UTC, so they are written like every
+    other instant.
+    """
+    from tidemark.functions.times import ntz_as_utc
+    from tidemark.operators.changes import change_feed
+
+    def typed(df: DataFrame) -> DataFrame:
+        cols = []
+        for f in spec.payload.fields:
+            c = F.col(f.name)
+            if isinstance(f.dataType, T.TimestampType) and isinstance(df.schema[f.name].dataType, T.TimestampNTZType):
+                c = ntz_as_utc(c)
+            cols.append(c.cast(f.dataType).alias(f.name))
+        return df.select(*cols)
+
+    return message_encode(change_feed(typed(before), typed(after), spec, version, ts), spec)

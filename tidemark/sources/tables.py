@@ -123,3 +123,15 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_row_identity(df: DataFrame) -> DataFrame:
     """Add ``_row_file`` and ``_row_index`` from the file-source metadata."""
     return df.select("*", df["_metadata.file_path"].alias("_row_file"), df["_metadata.row_index"].alias("_row_index"))
+
+
+def stream_source(path: str) -> str:
+    """A path the file stream source accepts for a folder or a single file.
+
+    The stream source lists a directory or a glob; a single file is turned
+    into a glob that matches exactly that file.
+    """
+    head, _, name = path.rstrip("/").rpartition("/")
+    if not name.endswith(".parquet"):
+        return path
+    return f"{head}/[{name[0]}]{name[1:]}"
