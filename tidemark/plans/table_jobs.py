@@ -179,3 +179,22 @@ def publishable_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishable_changes(read_table(spark, data_dir, "signal_changes"), SPEC)
 
 
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for testing the jobs above.
+KEY_INTEGRITY_SQL = """
+select snapshot_version, count(*) as row_count,
+       count(*) filter (where signal_id is null or signal_id = '') as invalid_key_count,
+       count(distinct signal_id) as distinct_key_count,
+       case when count(*) filter (where signal_id is null or signal_id = '') > 0 then 'invalid_keys'
+            when count(*) <> count(distinct signal_id) then 'duplicate_keys' else 'ok' end as status
+from signal_rows group by snapshot_version
+"""
+
+DUPLICATE_KEYS_SQL = """
+select snapshot_version, signal_id,
+       case when signal_id is null then 'null' when signal_id = '' then 'empty' else 'repeated' end as problem,
+       count(*) as occurrences
+from signal_rows group by snapshot_version, signal_id
+having signal_id is null or signal_id = '' or count(*) > 1
+"""

@@ -188,3 +188,34 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.operators.secrets import secret_scan as scan
 
     return scan(_t(spark, data_dir, "app_settings"), "value", "setting_id", "resource", "name")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for testing the jobs above.
+PREIMAGE_LEAKS_SQL = """
+with forbidden as (
+  select distinct 'vehicle_signals-' || signal_id || '-v' || commit_version || '-update_preimage' as event_id,
+         signal_id, commit_version
+  from receipts where change_type = 'update_postimage')
+select a.audit_path, a.event_id, f.signal_id, f.commit_version
+from audit_records a join forbidden f on a.event_id = f.event_id
+"""
+
+TELEMETRY_AUDIT_MISMATCH_SQL = """
+with t as (select Properties['event_id'] as event_id, count(*) as n from telemetry
+           where Name = 'DeltaChangeProcessed' and Properties['event_id'] is not null group by 1),
+     a as (select event_id, count(*) as n from audit_records group by 1)
+select coalesce(t.event_id, a.event_id) as event_id,
+       case when a.event_id is null then 'telemetry_only' else 'audit_only' end as side,
+       coalesce(t.n, a.n) as rows
+from t full outer join a on t.event_id = a.event_id
+where t.event_id is null or a.event_id is null
+"""
+
+AUDIT_SET_DIFF_SQL = """
+with b as (select distinct audit_path from audit_records where stored_at < timestamptz '2026-03-16 00:00:00+00'),
+     a as (select distinct audit_path from audit_records)
+select coalesce(a.audit_path, b.audit_path) as audit_path,
+       case when a.audit_path is null then 'before_only' else 'after_only' end as side
+from a full outer join b on a.audit_path = b.audit_path
+where a.audit_path is null or b.audit_path is null
+"""
