@@ -278,3 +278,114 @@ def contract_timestamps(df: DataFrame, column: str) -> DataFrame:
         F.lit("not_a_time")
     )
     return df.withColumn("normalized", contract_time_text(instant)).withColumn("error", error.cast("string"))
+
+
+def apply_write_requests(
+    table: DataFrame, requests: DataFrame, spec: TableSpec, base_version: int, version_step: int = 100
+) -> DataFrame:
+    """Apply batches of insert and update requests in ``batch_id`` order, each
+    batch one commit against the state the earlier batches left.
+
+    A key's state depends only on that key's own requests, so the batches are
+    not replayed one by one: per key, the requests are ordered by batch and
+    the value current before each request is the value of the last earlier
+    request that set it (an accepted insert, or an update of a live row: an
+    update rejected as unchanged sets the value it already had).  Returns one
+    row per request with its receipt or reason, plus ``_changes``: the change
+    rows an accepted request appends (an insert, or a pre- and post-image).
+    Commit versions are ``base_version + version_step * (batch_id + 1)``.
+    """
+    from pyspark.sql import Window
+
+    key, value = spec.key, spec.value_column
+    op = F.lower(F.col("op"))
+    named = requests.where(F.col(key).isNotNull()).groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("_named"))
+    current_row = F.struct(*[F.col(c) for c in spec.payload_names])
+    initial = table.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n0"), F.first(current_row).alias("_init")
+    )
+    write_time = requests.groupBy("batch_id").agg(F.max("requested_at").alias("_wt"))
+    r = (
+        requests.join(named, ["batch_id", key], "left")
+        .join(initial, key, "left")
+        .join(write_time, "batch_id", "left")
+        .withColumn("_n0", F.coalesce(F.col("_n0"), F.lit(0)))
+    )
+    null_field = F.col("vehicle_id").isNull() | F.col("signal_type").isNull() | F.col(value).isNull()
+    early = first_failure(
+        [
+            ("bad_op", ~F.coalesce(op.isin(INSERT, "update"), F.lit(False))),
+            ("bad_key", ~is_valid_key(F.col(key))),
+            ("null_field", null_field),
+            ("repeated_key", F.col("_named") > 1),
+        ]
+    )
+    r = r.withColumn("_early", early).withColumn("_op", op)
+    eligible = F.col("_early").isNull()
+    per_key = Window.partitionBy(key)
+    first_insert = F.min(F.when(eligible & (F.col("_op") == INSERT), F.col("batch_id"))).over(per_key)
+    r = r.withColumn("_first_insert", first_insert)
+    accepted_insert = eligible & (F.col("_op") == INSERT) & (F.col("_n0") == 0) & (F.col("batch_id") == F.col("_first_insert"))
+    live_update = eligible & (F.col("_op") == "update") & (
+        (F.col("_n0") == 1) | ((F.col("_n0") == 0) & F.col("_first_insert").isNotNull() & (F.col("batch_id") > F.col("_first_insert")))
+    )
+    setting = accepted_insert | live_update
+    earlier = Window.partitionBy(key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    r = r.withColumn("_sets", setting)
+    r = r.withColumn("_prev_set", F.last(F.when(F.col("_sets"), F.struct(F.col(value).alias("v"), F.col("_wt").alias("t"))), ignorenulls=True).over(earlier))
+    r = r.withColumn(
+        "_origin",
+        F.when(F.col("_n0") == 1, F.col("_init")).otherwise(
+            F.first(
+                F.when(
+                    F.col("_op") == INSERT,
+                    F.struct(*[(F.col("_wt") if c in ("event_timestamp", "updated_at") else F.col(c)).cast(spec.field_type(c)).alias(c) for c in spec.payload_names]),
+                ),
+                ignorenulls=True,
+            ).over(Window.partitionBy(key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        ),
+    )
+    prev_value = F.coalesce(F.col("_prev_set.v"), F.col("_origin")[value])
+    prev_time = F.coalesce(F.col("_prev_set.t"), F.col("_origin.updated_at"))
+    late = (
+        F.when(F.col("_op") == INSERT, F.when(~accepted_insert, F.lit("exists")))
+        .when(~live_update, F.lit("not_one_match"))
+        .when(F.col(value).eqNullSafe(prev_value), F.lit("unchanged"))
+    )
+    reason = F.coalesce(F.col("_early"), late)
+    r = r.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    version = (F.lit(base_version) + F.lit(version_step) * (F.col("batch_id") + 1)).cast("long")
+    change_type = F.when(F.col("_op") == INSERT, F.lit(INSERT)).otherwise(F.lit(UPDATE_POSTIMAGE))
+    origin = F.col("_origin")
+    pre = F.struct(
+        *[(prev_value if c == value else prev_time if c == "updated_at" else origin[c]).cast(spec.field_type(c)).alias(c) for c in spec.payload_names],
+        F.lit(UPDATE_PREIMAGE).alias(CHANGE_TYPE),
+    )
+    post = F.struct(
+        *[(F.col(value) if c == value else F.col("_wt") if c == "updated_at" else origin[c]).cast(spec.field_type(c)).alias(c) for c in spec.payload_names],
+        F.lit(UPDATE_POSTIMAGE).alias(CHANGE_TYPE),
+    )
+    inserted = F.struct(
+        *[(F.col("_wt") if c in ("event_timestamp", "updated_at") else F.col(c)).cast(spec.field_type(c)).alias(c) for c in spec.payload_names],
+        F.lit(INSERT).alias(CHANGE_TYPE),
+    )
+    rows = F.when(ok & (F.col("_op") == INSERT), F.array(inserted)).when(ok, F.array(pre, post))
+    return r.select(
+        "request_id",
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        "reason",
+        F.when(ok, change_type).alias("change_type"),
+        F.when(ok, version).alias("commit_version"),
+        F.when(ok, event_id_expr(spec, F.col(key), version, change_type)).alias("expected_event_id"),
+        F.when(ok, F.struct(rows.alias("rows"), version.alias(COMMIT_VERSION), F.col("_wt").alias(COMMIT_TIMESTAMP))).alias("_changes"),
+    )
+
+
+def applied_change_rows(applied: DataFrame, spec: TableSpec) -> DataFrame:
+    """The change-feed rows of accepted requests from ``apply_write_requests``."""
+    rows = applied.where(F.col("_changes").isNotNull()).select(
+        F.explode("_changes.rows").alias("_r"), F.col("_changes").getField(COMMIT_VERSION).alias(COMMIT_VERSION),
+        F.col("_changes").getField(COMMIT_TIMESTAMP).alias(COMMIT_TIMESTAMP),
+    )
+    return rows.select(*[F.col("_r")[c].alias(c) for c in spec.payload_names], F.col("_r")[CHANGE_TYPE].alias(CHANGE_TYPE), COMMIT_VERSION, COMMIT_TIMESTAMP)

@@ -198,3 +198,14 @@ select snapshot_version, signal_id,
 from signal_rows group by snapshot_version, signal_id
 having signal_id is null or signal_id = '' or count(*) > 1
 """
+
+
+def apply_write_requests(spark: SparkSession, data_dir: str, snapshot: int = LATER_SNAPSHOT, feed_dir: str | None = None) -> DataFrame:
+    """Apply the requested write batches in order; append their change rows; one receipt or reject per request."""
+    applied = C.apply_write_requests(_snapshot(spark, data_dir, snapshot), read_table(spark, data_dir, "write_requests"), SPEC, snapshot)
+    from tidemark.sources.store import materialize
+
+    applied = materialize(applied)
+    feed_dir = feed_dir or new_run_dir(spark, "feed-writes")
+    C.applied_change_rows(applied, SPEC).write.mode("append").parquet(feed_dir)
+    return applied.drop("_changes")
