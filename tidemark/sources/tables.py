@@ -104,9 +104,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry a JSON body; decoding them is CPU-heavy per row.
+BODY_TABLES = ("deliveries", "audit_records")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large input already arrives in many splits and is returned as is; a
+    small one (a single row group) would otherwise be decoded by one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the service's tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in BODY_TABLES else df
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +133,8 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     and row index; both are fixed properties of the stored data, so a task
     recomputed after an executor loss sees the same identity.
     """
-    df = read_table(spark, data_dir, "deliveries")
-    return with_row_identity(df)
+    df = spark.read.schema(DELIVERIES).parquet(table_path(data_dir, "deliveries"))
+    return spread(with_row_identity(df))
 
 
 def with_row_identity(df: DataFrame) -> DataFrame:
