@@ -115,10 +115,6 @@ def _repeat_counts(requests: DataFrame, spec: TableSpec, *group: str) -> DataFra
     return requests.where(F.col(spec.key).isNotNull()).groupBy(*group, spec.key).agg(F.count(F.lit(1)).alias("_named"))
 
 
-def _change_columns(spec: TableSpec) -> list[str]:
-    return [*spec.payload_names, CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP]
-
-
 def guarded_insert(table: DataFrame, requests: DataFrame, spec: TableSpec, version: int, ts: Column) -> DataFrame:
     """Insert requested rows whose key is valid and absent, as one commit.
 
