@@ -100,7 +100,8 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 found = shingles(w)[1]
                 at = np.minimum(np.searchsorted(proposed, found), len(proposed) - 1)
                 counts += np.bincount(at[proposed[at] == found], minlength=len(proposed))
-        yield pa.RecordBatch.from_arrays([pa.array(proposed.view(np.int64)), pa.array(counts)], ["shingle", "n"])
+        there = counts > 0
+        yield pa.RecordBatch.from_arrays([pa.array(proposed[there].view(np.int64)), pa.array(counts[there])], ["shingle", "n"])
 
     n = documents.count()
     if not len(proposed) or not n:
@@ -123,17 +124,19 @@ def weights(found: np.ndarray, counts: np.ndarray, frequent: tuple[np.ndarray, n
     return counts * rarity
 
 
-def signature(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """One consistent weighted sample per seed, as hashes."""
-    log_w, out = np.log(weight).astype(np.float32), np.empty(len(_SEEDS), np.uint64)
+def signatures(starts: np.ndarray, found: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """For each text, whose shingles begin at ``starts``, one consistent weighted sample per seed, as hashes."""
+    log_w, out = np.log(weight).astype(np.float32), np.empty((len(starts), len(_SEEDS)), np.uint64)
+    text = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(found))))
     for k, seed in enumerate(_SEEDS):
         at = ((found * seed) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
         r, beta = _R[at], _BETA[at]
         step = np.floor(log_w / r + beta)
         value = _LOG_C[at] - r * (step - beta + 1)
-        best = np.flatnonzero(value == value.min())
-        best = best[np.argmin(found[best] ^ seed)]  # shingles that share random numbers are told apart by their hash
-        out[k] = mix(found[best : best + 1] + np.uint64(int(step[best]) & 0xFFFF))[0]
+        best = np.flatnonzero(value == np.minimum.reduceat(value, starts)[text])
+        best = best[np.lexsort((found[best], text[best]))]  # of shingles that share random numbers, the least hash
+        best = best[runs(text[best])[0]]
+        out[:, k] = mix(found[best] + step[best].astype(np.int64).view(np.uint64))
     return out
 
 
@@ -153,35 +156,61 @@ def _bags(texts: pa.Array, frequent: tuple[np.ndarray, np.ndarray]) -> Iterator[
         yield from ((found[i:j], weight[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True))
 
 
-def links(documents: DataFrame) -> DataFrame:
-    """Pairs ``a > b`` of documents that are near copies, enough to connect each group.  ``doc_id`` must be unique."""
-    frequent = frequent_shingles(documents)
-    spread = documents.sparkSession.sparkContext.broadcast(frequent)
+def _only(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` without most that ``ids`` doesn't name, so that a join need not move their texts.
 
-    def sign(batch: pa.RecordBatch) -> list[pa.Array]:
-        bands = [signature(*bag).reshape(BANDS, ROWS) for bag in _bags(batch.column("text"), spread.value)]
-        keys = [[int(x) for x in mix(s[:, 0] + mix(s[:, 1] + mix(s[:, 2] + np.arange(BANDS, dtype=np.uint64)))).view(np.int64)] for s in bands]
-        order = [s.T.astype(">u8").tobytes() for s in bands]
-        return [pa.array(keys, pa.list_(pa.int64())), pa.array([x[:64] for x in order], pa.binary())]
+    A bitmap of fixed size remembers the IDs' hashes; it never drops a named one.
+    """
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(1 << 22)).cast("int")
+    named = np.zeros(1 << 22, bool)
+    named[ids.select(slot("doc_id").alias("slot")).distinct().toArrow().column(0).to_numpy()] = True
+    bitmap = documents.sparkSession.sparkContext.broadcast(np.packbits(named))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("slot").to_numpy()
+            yield batch.filter(pa.array((bitmap.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))).select(["doc_id", "text"])
 
-    signed = stored(map_columns(documents.select("doc_id", "text"), ["doc_id"], {"bands": "array<bigint>", "samples": "binary"}, sign), "signatures")
-    member = signed.select("doc_id", "samples", F.explode("bands").alias("band"))
+    rows = documents.select("doc_id", "text", slot("doc_id").alias("slot"))
+    return rows.mapInArrow(run, rows.drop("slot").schema)
+
+
+def links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs ``a > b`` of near copies, enough to connect each group, among the documents whose ``doc_id`` is in ``distinct``."""
+    documents = documents.select("doc_id", "text")
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
+
+    def sign(batch: pa.RecordBatch) -> list[pa.Array]:
+        keys, order = [], []
+        for w in words(batch.column("text")):
+            row, found, counts = shingles(w)
+            samples = signatures(np.searchsorted(row, np.arange(w.rows)), found, weights(found, counts, frequent.value))
+            band = np.arange(BANDS, dtype=np.uint64)
+            for i in range(ROWS):
+                band = mix(band + samples[:, i::ROWS])
+            keys += list(band.view(np.int64))
+            order += [x.tobytes() for x in samples[:, :8].astype(">u8")]
+        return [pa.array(keys, pa.list_(pa.int64())), pa.array(order, pa.binary())]
+
+    signed = stored(map_columns(documents, ["doc_id"], {"bands": "array<bigint>", "samples": "binary"}, sign), "signatures")
+    signed = signed.join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    member = stored(signed.select("doc_id", "samples", F.explode("bands").alias("band")), "band-members")
     first = member.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    member = stored(member.join(first, "band"), "band-members")
-    chunk = F.pmod(F.xxhash64(F.substring("samples", 1, 8)), F.lit(256))  # neighbours share their first sample
-    beside = F.lag("doc_id").over(Window.partitionBy("band", chunk).orderBy("samples", "doc_id"))
-    pairs = member.select(F.col("doc_id").alias("a"), "b").unionByName(member.select(F.col("doc_id").alias("a"), beside.alias("b")))
-    pairs = pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    member = member.join(first, "band")
+    part = F.pmod(F.xxhash64(F.substring("samples", 1, 16)), F.lit(256))  # neighbours share their first samples
+    beside = F.lag("doc_id").over(Window.partitionBy("band", part).orderBy("samples", "doc_id"))
+    pairs = member.select(F.col("doc_id").alias("a"), "b", beside.alias("beside")).select("a", F.explode(F.array("b", "beside")).alias("b"))
+    pairs = stored(pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
 
-    texts = documents.select("doc_id", "text")
+    texts = _only(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     both = pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
     both = both.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
 
     def compare(batch: pa.RecordBatch) -> list[pa.Array]:
-        sides = zip(_bags(batch.column("text_a"), spread.value), _bags(batch.column("text_b"), spread.value), strict=True)
+        sides = zip(_bags(batch.column("text_a"), frequent.value), _bags(batch.column("text_b"), frequent.value), strict=True)
         return [pa.array([similarity(a, b) for a, b in sides], pa.float64())]
 
-    return map_columns(both, ["a", "b"], {"similarity": "double"}, compute=compare).filter(F.col("similarity") >= SIMILAR)
+    return map_columns(both, ["a", "b"], {"similarity": "double"}, compare).filter(F.col("similarity") >= SIMILAR)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -210,8 +239,7 @@ def grouped(documents: DataFrame) -> DataFrame:
     own = documents.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
     own = stored(own, "text-digests")
     one = stored(own.groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-texts")
-    alone = documents.select("doc_id", "text").join(one.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    classes = components(links(alone)).withColumnRenamed("doc_id", "first")
+    classes = components(links(documents, one.select(F.col("first").alias("doc_id")))).withColumnRenamed("doc_id", "first")
     one = one.join(classes, "first", "left").select("digest", F.coalesce("class_id", "first").alias("class_id"))
     return own.join(one, "digest").select("doc_id", "class_id")
 
