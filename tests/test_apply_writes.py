@@ -80,3 +80,25 @@ def test_matches_sequential_application(spark):
     for r in applied:
         if r.status == "accepted":
             assert r.expected_event_id.endswith(f"-v{r.commit_version}-{r.change_type}")
+
+
+def test_only_accepted_requests_leave_traces(spark):
+    minute = [T0 + dt.timedelta(minutes=i) for i in range(9)]
+    requests = [
+        (1, 0, "insert", "k", None, "t", 1.0, minute[1]),  # rejected: a null field
+        (2, 1, "insert", "k", "v2", "t2", 2.0, minute[2]),
+        (3, 2, "insert", "k", "v3", "t3", 3.0, minute[3]),  # rejected: exists
+        (4, 3, "update", "k", "v4", "t4", 2.0, minute[4]),  # rejected: unchanged
+        (5, 4, "update", "k", "v5", "t5", 5.0, minute[5]),
+        (6, 5, "insert", None, "v6", "t6", 6.0, minute[6]),  # rejected: no key
+    ]
+    applied = C.apply_write_requests(spark.createDataFrame([], ROW_SCHEMA), spark.createDataFrame(requests, REQ_SCHEMA), SPEC, 1000)
+    assert [r.reason for r in applied.orderBy("request_id").collect()] == ["null_field", None, "exists", "unchanged", None, "bad_key"]
+    rows = C.applied_change_rows(applied, SPEC).orderBy("_commit_version", "signal_value").collect()
+    at = [m.replace(tzinfo=None) for m in minute]
+    got = [(r._change_type, r.vehicle_id, r.signal_type, r.signal_value, r.event_timestamp, r.updated_at) for r in rows]
+    assert got == [
+        ("insert", "v2", "t2", 2.0, at[2], at[2]),
+        ("update_preimage", "v2", "t2", 2.0, at[2], at[2]),
+        ("update_postimage", "v2", "t2", 5.0, at[2], at[5]),
+    ]

@@ -3,7 +3,7 @@ from tidemark.operators import receive
 from tidemark.spec import vehicle_signals_spec
 
 SPEC = vehicle_signals_spec()
-PATH = "events/fleet_ops/main/vehicle_signals/2026/08/05/vehicle_signals-signal-001-v42-insert.json"
+PATH = "events/fleet_ops/main/vehicle_signals/2026/03/11/vehicle_signals-tram88.axle_load-v7310-insert.json"
 
 
 def _received(spark, rows, stored=()):
@@ -50,7 +50,7 @@ def test_latency_clamped_and_rejects_quarantined(spark):
     rows = [delivery(encoded(valid_envelope()), enqueued_ms=10, received_ms=4), delivery(b"{}", offset=2)]
     received = _received(spark, rows)
     lat = {r.sequence_number: r.receiver_latency_ms for r in receive.outcome_columns(received).collect()}
-    assert lat == {9001: 0.0, 2: None}
+    assert lat == {605: 0.0, 2: None}
     q = receive.quarantine_rows(received).collect()
     assert [(r.reason, bytes(r.body)) for r in q] == [("malformed", b"{}")]
     names = sorted(r.name for r in receive.telemetry_rows(received).collect())

@@ -17,46 +17,49 @@ def _verdicts(spark, bodies):
     return [r.reason for r in out]
 
 
-def _without(key):
-    body = valid_envelope()
-    del body[key]
-    return encoded(body)
-
-
-CASES = [
-    (encoded(valid_envelope()), None),
-    (_without("commit_version"), "malformed"),
-    (encoded(valid_envelope(change_type="delete", event_id="vehicle_signals-signal-001-v42-delete")), "change_type"),
-    (encoded(valid_envelope(primary_key="other")), "key_mismatch"),
-    (encoded({**valid_envelope(), "extra": 1}), "malformed"),
-    (encoded(valid_envelope(payload={**valid_envelope()["payload"], "vehicle_id": None})), "payload.vehicle_id"),
-    (encoded(valid_envelope(payload={**valid_envelope()["payload"], "x": 1})), "malformed"),
-    (encoded(valid_envelope(source="other")), "source"),
-    (b'{"event_id"', "malformed"),
-    (b"{}", "malformed"),
-    (encoded(valid_envelope(event_id="wrong")), "event_id_mismatch"),
-    (encoded(valid_envelope(payload={**valid_envelope()["payload"], "signal_id": "signal-002"})), "key_mismatch"),
-    (encoded(valid_envelope()) + b" trailing", "malformed"),
-    (encoded(valid_envelope()) + b"  \n", None),
-    (encoded(valid_envelope()).replace(b'"commit_version":42', b'"commit_version":42.0'), "malformed"),
-    (encoded(valid_envelope()).replace(b'"commit_version":42', b'"commit_version":"42"'), "malformed"),
-    (encoded(valid_envelope()).replace(b'"signal_value":12.5', b'"signal_value":"NaN"'), "malformed"),
-    (encoded(valid_envelope()).replace(b'"signal_value":12.5', b'"signal_value":12'), None),
-    (encoded(valid_envelope(commit_timestamp="2026-08-05T12:34:56")), "malformed"),
-    (encoded(valid_envelope(commit_timestamp="2026-08-05T14:34:56+02:00")), None),
-    (b"\xc3\x28" + encoded(valid_envelope()), "malformed"),
-    (encoded(valid_envelope()).replace(b'"', b"'"), "malformed"),
-    (encoded(valid_envelope()).replace(b'"source":"lakehouse-cdc"', b'"source":"lakehouse-cdc","source":"lakehouse-cdc"'), "malformed"),
-    (encoded(valid_envelope(commit_version=-1, event_id="vehicle_signals-signal-001-v-1-insert")), "commit_version"),
-    (encoded(valid_envelope(payload=None)), "payload"),
-    (encoded(valid_envelope(event_id="  ")), "event_id_blank"),
-    (encoded(valid_envelope(payload={**valid_envelope()["payload"], "vehicle_id": "　"})), "payload.vehicle_id"),
-]
+def _changed(old: str, new: str) -> bytes:
+    """The valid body with one piece of its text replaced."""
+    text = encoded(valid_envelope()).decode()
+    assert old in text
+    return text.replace(old, new, 1).encode()
+
+
+def _payload(**changes) -> bytes:
+    return encoded(valid_envelope(payload=valid_envelope()["payload"] | changes))
+
+
+def _cases():
+    """For each rule of the receiver, made-up bodies that break it and no rule before it."""
+    whole = valid_envelope()
+    for member in whole:  # every member is required, once, with its type
+        yield encoded({k: v for k, v in whole.items() if k != member}), "malformed"
+        yield _changed(f'"{member}":', f'"{member}":null,"{member}":'), "malformed"
+        yield encoded(whole | {member: [whole[member]]}), "malformed"
+    for member in whole["payload"]:
+        yield encoded(whole | {"payload": {k: v for k, v in whole["payload"].items() if k != member}}), "malformed"
+    yield _payload(colour="red"), "malformed"
+    for text in (b"", b"[]", b"7", encoded(whole)[:-1], encoded(whole) + b",", b"\xff" + encoded(whole)):
+        yield text, "malformed"
+    yield _changed("7310,", "7.31e3,"), "malformed"
+    yield _changed("07:05:09.000Z", "07:05:09.000"), "malformed"
+    yield encoded(whole | {"event_id": "\t"}), "event_id_blank"
+    for member in ("source", "catalog", "schema", "table"):
+        yield encoded(whole | {member: whole[member].upper()}), member
+    yield encoded(whole | {"change_type": "update_preimage"}), "change_type"
+    yield encoded(whole | {"commit_version": -5}), "commit_version"
+    yield encoded(whole | {"payload": None}), "payload"
+    yield _payload(vehicle_id="\u3000"), "payload.vehicle_id"
+    yield _payload(signal_id="tram88.brake_heat"), "key_mismatch"
+    yield encoded(whole | {"event_id": whole["event_id"] + "2"}), "event_id_mismatch"
+    yield encoded(whole) + b"\n\n", None
+    yield _changed("3.75", "4"), None
+    yield _changed("07:05:09.000Z", "09:05:09+02:00"), None
 
 
 def test_receiver_rules(spark):
-    got = _verdicts(spark, [b for b, _ in CASES])
-    assert got == [reason for _, reason in CASES]
+    cases = list(_cases())
+    got = _verdicts(spark, [body for body, _ in cases])
+    assert [(body, reason) for (body, _), reason in zip(cases, got)] == cases
 
 
 def test_indented_body_is_valid(spark):
@@ -73,7 +76,7 @@ def test_profiles_disagree_on_blank_vehicle(spark):
 
 
 def test_schema_counts_decimal_version_as_integer(spark):
-    body = encoded(valid_envelope()).replace(b'"commit_version":42', b'"commit_version":42.0')
+    body = encoded(valid_envelope()).replace(b'"commit_version":7310', b'"commit_version":7310.0')
     df = spark.createDataFrame([delivery(body)], DELIVERY_SCHEMA)
     assert validate.schema_conformance(df, SPEC).count() == 0
     row = validate.validator_disagreements(df, SPEC).first()
@@ -86,10 +89,10 @@ def test_schema_violation_paths(spark):
     body["payload"] = {**body["payload"], "extra": 1}
     df = spark.createDataFrame([delivery(encoded(body)), delivery(b"[1]", offset=2), delivery(b"nope", offset=3)], DELIVERY_SCHEMA)
     got = {(r.sequence_number, r.path, r.keyword) for r in validate.schema_conformance(df, SPEC).collect()}
-    assert (9001, "/table", "required") in got
-    assert (9001, "/source", "const") in got
-    assert (9001, "/primary_key", "minLength") in got
-    assert (9001, "/payload/extra", "additionalProperties") in got
+    assert (605, "/table", "required") in got
+    assert (605, "/source", "const") in got
+    assert (605, "/primary_key", "minLength") in got
+    assert (605, "/payload/extra", "additionalProperties") in got
     assert (2, "", "type") in got
     assert (3, "", "parse") in got
 
@@ -103,10 +106,10 @@ def test_field_drift_counts_repeated_member_once(spark):
     assert rows[0].extra == ["zz"] and rows[0].missing == [] and rows[0].payload_missing == []
 
 
-@pytest.mark.parametrize("version", [42, 0])
+@pytest.mark.parametrize("version", [7310, 0])
 def test_replay_profile_accepts_valid(spark, version):
-    body = encoded(valid_envelope(commit_version=version, event_id=f"vehicle_signals-signal-001-v{version}-insert"))
-    df = spark.createDataFrame([("p", "vehicle_signals-signal-001-v42-insert", bytearray(body))], "audit_path string, event_id string, body binary")
+    body = encoded(valid_envelope(commit_version=version, event_id=f"vehicle_signals-tram88.axle_load-v{version}-insert"))
+    df = spark.createDataFrame([("p", "vehicle_signals-tram88.axle_load-v7310-insert", bytearray(body))], "audit_path string, event_id string, body binary")
     assert validate.envelope_validate_replay(df, SPEC).first().reason is None
 
 

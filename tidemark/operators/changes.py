@@ -318,7 +318,8 @@ def apply_write_requests(
     )
     r = r.withColumn("_early", early).withColumn("_op", op)
     eligible = F.col("_early").isNull()
-    per_key = Window.partitionBy(key)
+    group = F.coalesce(F.col(key), F.concat(F.lit("/"), F.col("request_id")))  # requests without a key don't meet in one task
+    per_key = Window.partitionBy(group)
     first_insert = F.min(F.when(eligible & (F.col("_op") == INSERT), F.col("batch_id"))).over(per_key)
     r = r.withColumn("_first_insert", first_insert)
     accepted_insert = eligible & (F.col("_op") == INSERT) & (F.col("_n0") == 0) & (F.col("batch_id") == F.col("_first_insert"))
@@ -326,23 +327,25 @@ def apply_write_requests(
         (F.col("_n0") == 1) | ((F.col("_n0") == 0) & F.col("_first_insert").isNotNull() & (F.col("batch_id") > F.col("_first_insert")))
     )
     setting = accepted_insert | live_update
-    earlier = Window.partitionBy(key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(group).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("_sets", setting)
-    r = r.withColumn("_prev_set", F.last(F.when(F.col("_sets"), F.struct(F.col(value).alias("v"), F.col("_wt").alias("t"))), ignorenulls=True).over(earlier))
+    r = r.withColumn("_prev_set", F.last(F.when(F.col("_sets"), F.struct(F.col(value).alias("v"))), ignorenulls=True).over(earlier))
     r = r.withColumn(
         "_origin",
         F.when(F.col("_n0") == 1, F.col("_init")).otherwise(
             F.first(
                 F.when(
-                    F.col("_op") == INSERT,
+                    accepted_insert,
                     F.struct(*[(F.col("_wt") if c in ("event_timestamp", "updated_at") else F.col(c)).cast(spec.field_type(c)).alias(c) for c in spec.payload_names]),
                 ),
                 ignorenulls=True,
-            ).over(Window.partitionBy(key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            ).over(Window.partitionBy(group).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         ),
     )
     prev_value = F.coalesce(F.col("_prev_set.v"), F.col("_origin")[value])
-    prev_time = F.coalesce(F.col("_prev_set.t"), F.col("_origin.updated_at"))
+    written = F.when(accepted_insert | (live_update & ~F.col(value).eqNullSafe(prev_value)), F.col("_wt"))
+    r = r.withColumn("_prev_time", F.last(written, ignorenulls=True).over(earlier))
+    prev_time = F.coalesce(F.col("_prev_time"), F.col("_origin.updated_at"))
     late = (
         F.when(F.col("_op") == INSERT, F.when(~accepted_insert, F.lit("exists")))
         .when(~live_update, F.lit("not_one_match"))

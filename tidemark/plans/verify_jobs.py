@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import receive, reconcile, reports, telemetry
 from tidemark.operators.validate import decode_bodies, parsed_envelope
+from tidemark.session import tolerant_session
 from tidemark.sources.store import materialize, new_run_dir
 from tidemark.sources.tables import read_deliveries, read_table
 from tidemark.spec import vehicle_signals_spec
@@ -162,7 +163,8 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Committed changes that reached the log never, once or several times."""
-    return reports.log_gap_report(_t(spark, data_dir, "receipts"), _received(spark, data_dir))
+    body_ids = materialize(reports.body_event_ids(_t(tolerant_session(spark), data_dir, "deliveries")))
+    return reports.log_gap_report(_t(spark, data_dir, "receipts"), _received(spark, data_dir), body_ids)
 
 
 def top_keys_by_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,16 +108,18 @@ def table_path(data_dir: str, name: str) -> str:
 BODY_TABLES = ("deliveries", "audit_records")
 
 
+#: Setting that names how many parts to deal body tables into before decoding.
+SCAN_PARTITIONS = "tidemark.scan.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Deal a scan into as many parts as the session's ``SCAN_PARTITIONS`` says.
 
-    A large input already arrives in many splits and is returned as is; a
-    small one (a single row group) would otherwise be decoded by one core.
+    Unset, as it should be for tables of many files, the scan's own splits
+    stay.  A table in one row group would otherwise be decoded by one core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    parts = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(parts)) if parts else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

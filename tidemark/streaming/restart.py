@@ -16,7 +16,7 @@ from tidemark.sources.store import read_store
 from tidemark.sources.tables import AUDIT_RECORDS
 from tidemark.spec import TableSpec
 from tidemark.streaming.publisher import publish_stream
-from tidemark.streaming.receiver import ReceiverFolders, process_deliveries
+from tidemark.streaming.receiver import ReceiverFolders, checkpoint_query_id, process_deliveries
 
 
 class Pipeline:
@@ -41,16 +41,14 @@ class Pipeline:
         self._receive()
 
     def _receive(self) -> None:
-        import hashlib
-
         spark = self.spark
         stream = spark.readStream.schema("key string, value string").parquet(self.log)
         stream = messages_as_deliveries(stream)
-        tag = hashlib.sha1(self.receiver_checkpoint.encode("utf-8")).hexdigest()[:12]
+        checkpoint = self.receiver_checkpoint
         spec, folders = self.spec, self.folders
 
         def step(batch: DataFrame, batch_id: int) -> None:
-            process_deliveries(batch, spec, folders, f"receiver-{tag}-{batch_id}")
+            process_deliveries(batch, spec, folders, f"receiver-{checkpoint_query_id(spark, checkpoint)}-{batch_id}")
 
         (
             stream.writeStream.queryName("receiver")
