@@ -137,23 +137,31 @@ def fit(training: DataFrame, positives: int = 5000, unlabelled: int = 10000, pri
     return _train([np.frombuffer(x.as_py(), np.uint64) for x in rows.column("features")], trusted, prior)
 
 
+def _counts(positives: list[np.ndarray], unlabelled: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All features, and in how many texts of either kind each occurs."""
+    p, in_p = np.unique(np.concatenate(positives), return_counts=True)
+    u, in_u = np.unique(np.concatenate(unlabelled), return_counts=True)
+    hashes = np.union1d(p, u)
+    counts = np.zeros((2, len(hashes)), np.int32)
+    counts[0, np.searchsorted(hashes, p)] = in_p
+    counts[1, np.searchsorted(hashes, u)] = in_u
+    return hashes, counts[0], counts[1]
+
+
 def _train(texts: list[np.ndarray], trusted: np.ndarray, prior: float, most: int = 4000, steps: int = 400) -> Model:
     bias = float(np.log(prior / (1 - prior)))
     n_p, n_u = int(trusted.sum()), int((~trusted).sum())
     if not n_p or not n_u:
         return Model(np.zeros(0, np.uint64), np.zeros(0), bias, prior)
-    row = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    hashes, at = np.unique(np.concatenate(texts), return_inverse=True)
-    in_p = np.bincount(at, trusted[row], len(hashes))
-    in_u = np.bincount(at, ~trusted[row], len(hashes))
+    hashes, in_p, in_u = _counts([x for x, known in zip(texts, trusted, strict=True) if known], [x for x, known in zip(texts, trusted, strict=True) if not known])
     both = (in_p + in_u) / (n_p + n_u)
     apart = np.abs(in_p / n_p - in_u / n_u) / np.sqrt(both * (1 - both) * (1 / n_p + 1 / n_u) + 1e-12)
     apart[(in_p + in_u < 4) | (apart < 3)] = 0  # beyond chance, for as many features as a language has
     best = np.sort(np.argsort(-apart, kind="stable")[:most])
     best = best[apart[best] > 0]
-    place = np.full(len(hashes), -1)
-    place[best] = np.arange(len(best))
-    row, at = row[place[at] >= 0], place[at[place[at] >= 0]]
+    hashes = hashes[best]
+    own = [_positions(hashes, x)[1] for x in texts]
+    row, at = np.repeat(np.arange(len(texts)), [len(x) for x in own]), np.concatenate(own)
 
     share = np.where(trusted, 1 / n_p, 1 / n_u)
     theta, mean, square = np.zeros(len(best) + 1), np.zeros(len(best) + 1), np.zeros(len(best) + 1)
@@ -176,7 +184,7 @@ def _train(texts: list[np.ndarray], trusted: np.ndarray, prior: float, most: int
         gradient = np.append(np.bincount(at, slope[row], len(best)), slope.sum()) + 2e-5 * theta
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         theta -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return Model(hashes[best], theta[:-1], float(theta[-1]), prior)
+    return Model(hashes, theta[:-1], float(theta[-1]), prior)
 
 
 def score(documents: DataFrame, model: Model, keep: list[str] | None = None) -> DataFrame:
