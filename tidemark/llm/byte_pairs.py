@@ -30,7 +30,8 @@ from tidemark.llm.frames import stored
 #: The published split pattern of the vocabulary; (?U) gives \\s all Unicode white space.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 COMMON_WORDS = 1 << 17
-_SLOTS = 1 << 13
+_SLOTS = 1 << 16
+_WIDTH = 1 << 24  # above every ID, so that two IDs make one number
 _NONE = 2**31 - 1
 
 
@@ -65,39 +66,71 @@ class BytePairs:
     """A vocabulary as Spark expressions."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = _hashed({token.hex().upper(): rank for token, rank in ranks.items()}, "int")
+        self.singles = _literal([ranks.get(bytes([byte]), _NONE) for byte in range(256)], "array<int>")
+        lefts: list[list[int]] = [[] for _ in range(_SLOTS)]
+        merged: list[list[int]] = [[] for _ in range(_SLOTS)]
+        for token, rank in ranks.items():
+            for at in range(1, len(token)):
+                left, right = ranks.get(token[:at]), ranks.get(token[at:])
+                if left is not None and right is not None:
+                    pair = left * _WIDTH + right
+                    lefts[pair % _SLOTS].append(pair)
+                    merged[pair % _SLOTS].append(rank)
+        self.tables = F.struct(_literal(lefts, "array<array<bigint>>").alias("pairs"), _literal(merged, "array<array<int>>").alias("merged"))
         by_id = [""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             by_id[rank] = token.hex()
         self.bytes_of = _literal(by_id, "array<string>")
         self.written = _literal([i.to_bytes(4, "little").hex() for i in range(len(by_id))], "array<string>")
 
-    def merge(self, word: Column) -> Column:
-        """The token IDs of one word."""
+    @staticmethod
+    def _rank(tables: Column, left: Column, right: Column) -> Column:
+        """The rank of two neighbours' merger; ``_NONE`` if they don't merge or one is missing."""
+
+        def find(pair: Column) -> Column:
+            slot = (pair % _SLOTS).cast("int")
+            at = F.array_position(F.get(tables["pairs"], slot), pair).cast("int")
+            return F.when(at > 0, F.get(F.get(tables["merged"], slot), at - 1)).otherwise(_NONE)
 
-        def step(parts: Column, _: Column) -> Column:
-            pairs = F.transform(
-                F.sequence(F.lit(0), F.greatest(F.size(parts) - 2, F.lit(0))),
-                lambda i: F.struct(F.coalesce(_look_up(self.ranks, F.concat(F.get(parts, i), F.get(parts, i + 1))), F.lit(_NONE)).alias("rank"), i.alias("at")),
+        return F.coalesce(_with(left.cast("bigint") * _WIDTH + right, find), F.lit(_NONE))
+
+    def merge(self, word: Column) -> Column:
+        """The token IDs of one word.
+
+        The fold keeps the parts' IDs and, beside each, the rank at which it would
+        merge with the next; a merger changes two of these ranks.
+        """
+        return _with(self.tables, lambda tables: self._folded(word, tables))
+
+    def _folded(self, word: Column, tables: Column) -> Column:
+        def rank_of(left: Column, right: Column) -> Column:
+            return self._rank(tables, left, right)
+
+        def join(state: Column, at: Column, rank: Column) -> Column:
+            ids, ranks = state["ids"], state["ranks"]
+            before = F.when(at > 1, F.array(rank_of(F.get(ids, at - 2), rank))).otherwise(F.array().cast("array<int>"))
+            return F.struct(
+                F.concat(F.slice(ids, F.lit(1), at - 1), F.array(rank), F.slice(ids, at + 2, F.size(ids))).alias("ids"),
+                F.concat(
+                    F.slice(ranks, F.lit(1), F.greatest(at - 2, F.lit(0))), before, F.array(rank_of(rank, F.get(ids, at + 1))), F.slice(ranks, at + 2, F.size(ranks))
+                ).alias("ranks"),
             )
+
+        def step(state: Column, _: Column) -> Column:
             return _with(
-                F.array_min(pairs),
-                lambda best: F.when(best["rank"] == _NONE, parts).otherwise(
-                    F.concat(
-                        F.slice(parts, F.lit(1), best["at"]),
-                        F.array(F.concat(F.get(parts, best["at"]), F.get(parts, best["at"] + 1))),
-                        F.slice(parts, best["at"] + 3, F.size(parts)),
-                    )
+                F.array_min(state["ranks"]),
+                lambda rank: F.when(rank == _NONE, state).otherwise(
+                    _with(F.array_position(state["ranks"], rank).cast("int"), lambda at: join(state, at, rank))
                 ),
             )
 
-        def fold(code: Column) -> Column:
-            n = (F.length(code) / 2).cast("int")
-            single = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(code, i * 2 + 1, F.lit(2)))
-            merged = F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), single, step)
-            return F.transform(merged, lambda part: _look_up(self.ranks, part))
+        def fold(ids: Column) -> Column:
+            ranks = F.transform(ids, lambda part, i: rank_of(part, F.get(ids, i + 1)))
+            start = F.struct(ids.alias("ids"), ranks.alias("ranks"))
+            return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(ids) - 1, F.lit(1))), start, step, lambda state: state["ids"])
 
-        return _with(F.hex(word), lambda code: _with(_look_up(self.ranks, code), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(fold(code))))
+        each = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")  # a character for each byte
+        return _with(F.transform(each, lambda byte: F.get(self.singles, F.ascii(byte))), fold)
 
     def common(self, documents: DataFrame, words: int = COMMON_WORDS) -> Column:
         """The IDs of the most frequent words of ``documents``, for ``encode``."""
