@@ -1,12 +1,15 @@
 import shutil
 
+import pytest
+
 from tests.fixtures import DELIVERY_SCHEMA, delivery, encoded, valid_envelope
 from tidemark.operators import receive, reports
 from tidemark.session import tolerant_session
 from tidemark.sources.store import materialize, read_store
 from tidemark.sources.tables import AUDIT_RECORDS
 from tidemark.spec import vehicle_signals_spec
-from tidemark.streaming.receiver import ReceiverFolders, receive_stream
+from tidemark.streaming import receiver
+from tidemark.streaming.receiver import ReceiverFolders, process_deliveries, receive_stream
 
 SPEC = vehicle_signals_spec()
 
@@ -38,3 +41,26 @@ def test_gap_report_counts_bodies_that_repeat_a_member(spark):
     ids = materialize(reports.body_event_ids(tolerant_session(spark).createDataFrame(rows, DELIVERY_SCHEMA)))
     out = reports.log_gap_report(receipts, receive.classify_receipt(spark.createDataFrame(rows, DELIVERY_SCHEMA), SPEC), ids).orderBy("commit_version")
     assert [(r.valid_deliveries, r.invalid_deliveries, r.status) for r in out.collect()] == [(1, 1, "once"), (2, 0, "repeated"), (0, 0, "lost")]
+
+
+def test_a_failed_store_write_is_reported_and_a_retry_stores_the_record(spark, tmp_path, monkeypatch):
+    folders = ReceiverFolders.under(str(tmp_path))
+    rows = spark.createDataFrame([delivery(_body(4), offset=7), delivery(b"{", offset=8)], DELIVERY_SCHEMA)
+    write = receiver.write_capture
+
+    def full_disk(df, folder, *partition_by):
+        if folder == folders.audit:
+            raise OSError("no space left")
+        write(df, folder, *partition_by)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(receiver, "write_capture", full_disk)
+        with pytest.raises(OSError):
+            process_deliveries(rows, SPEC, folders, "c1")
+    reported = spark.read.parquet(folders.telemetry).collect()
+    assert [(r.name, r.offset, r.failure_type) for r in reported] == [("DeltaChangePersistenceFailed", 7, "OSError")]
+
+    process_deliveries(rows, SPEC, folders, "c1")
+    assert spark.read.parquet(folders.audit).count() == 1
+    names = [r.name for r in spark.read.parquet(folders.telemetry).orderBy("name").collect()]
+    assert names == ["DeltaChangePersistenceFailed", "DeltaChangeProcessed", "DeltaChangeValidationFailed"]

@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 from tidemark.functions import json as J
 from tidemark.functions.text import differs
 from tidemark.functions.times import millis_between, parse_offset_time, utc_day
+from tidemark.operators.ranking import rank_within
 from tidemark.operators.receive import audit_path_expr
 from tidemark.operators.telemetry import prop, typed_processed
 from tidemark.operators.validate import _OBJ, _POBJ, decode_bodies, parsed_envelope
+from tidemark.sources.store import materialize
 from tidemark.spec import CHANGE_TYPE, COMMIT_VERSION, TableSpec
 
 
@@ -235,13 +237,16 @@ def audit_lookup(audit: DataFrame, event_ids: DataFrame, spec: TableSpec) -> Dat
 
 
 def version_order(receipts: DataFrame) -> DataFrame:
-    """Receipts whose version is not above the key's previous write, in write order."""
-    from pyspark.sql import Window
+    """Receipts whose version is not above the key's previous write, in write order.
 
+    Writes are ranked across tasks and joined to the rank before, so a key with
+    a large share of the receipts is never sorted in one task.
+    """
     r = receipts.select("signal_id", "commit_version", "recorded_at", "change_type", "commit_timestamp", "expected_event_id").distinct()
-    w = Window.partitionBy("signal_id").orderBy("recorded_at", "commit_version")
-    r = r.withColumn("previous_version", F.lag("commit_version").over(w))
-    return r.where(F.col("previous_version").isNotNull() & (F.col("commit_version") <= F.col("previous_version"))).select(
+    r = materialize(rank_within(r, ["signal_id"], ["recorded_at", "commit_version"], name="_write"))
+    before = r.select(F.col("signal_id").alias("_key"), (F.col("_write") + 1).alias("_next"), F.col("commit_version").alias("previous_version"))
+    j = r.join(before, r["signal_id"].eqNullSafe(before["_key"]) & (r["_write"] == before["_next"]))
+    return j.where(F.col("commit_version") <= F.col("previous_version")).select(
         "signal_id", "commit_version", "previous_version", "recorded_at", "change_type", "expected_event_id"
     )
 
@@ -277,6 +282,12 @@ def verify_delivery_run(receipts: DataFrame, audit: DataFrame, telemetry: DataFr
     )
 
 
+def run_verdict(evidence: DataFrame) -> DataFrame:
+    """One row for a whole verification run: it passes only if every change does."""
+    failed = F.count_if(~F.coalesce(F.col("passed"), F.lit(False)))
+    return evidence.agg(F.count(F.lit(1)).alias("changes"), failed.alias("failed_changes"), (failed == 0).alias("passed"))
+
+
 def evidence_summary(evidence: DataFrame, audit: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Totals of a verification run per change type, with pass or fail."""
     ids = evidence.select(F.col("expected_event_id").alias("event_id"), F.col("change_type").alias("_ct"))

@@ -90,13 +90,15 @@ def version_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_delivery_run(spark: SparkSession, data_dir: str, evidence_dir: str | None = None) -> DataFrame:
     """Per committed change: stored once, correctly, on time and in version order.
 
-    Writes the evidence rows and the per-type totals to an evidence folder.
+    Writes the evidence rows, the per-type totals and the verdict on the whole
+    run to an evidence folder.
     """
     evidence = _evidence(spark, data_dir)
     out = evidence_dir or new_run_dir(spark, "evidence")
-    evidence.write.mode("overwrite").parquet(f"{out}/changes")
+    evidence.write.parquet(f"{out}/changes")
     summary = reconcile.evidence_summary(evidence, _t(spark, data_dir, "audit_records"), _t(spark, data_dir, "telemetry"))
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary.write.parquet(f"{out}/summary")
+    reconcile.run_verdict(evidence).write.parquet(f"{out}/verdict")
     return spark.read.parquet(f"{out}/changes")
 
 

@@ -14,8 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.tables import AUDIT_RECORDS
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names.
@@ -55,13 +53,10 @@ def read_messages(spark: SparkSession, log_dir: str) -> DataFrame:
     return spark.read.schema("key string, value string").parquet(log_dir)
 
 
-def empty_audit_store(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], AUDIT_RECORDS)
-
-
-def read_audit_store(spark: SparkSession, audit_dir: str) -> DataFrame:
-    """The audit store folder, partitioned by ``commit_date``."""
-    return spark.read.schema(AUDIT_RECORDS).parquet(audit_dir)
+def append_ordered(messages: DataFrame, log_dir: str) -> None:
+    """Append messages to the log partitions they were placed in, by position."""
+    at = ["log_partition", "position"]
+    messages.repartitionByRange(*at).sortWithinPartitions(*at).write.mode("append").partitionBy("log_partition").parquet(log_dir)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
