@@ -62,8 +62,16 @@ class Words:
         to = np.minimum(self.starts + n_bytes, self.ends)
         return mix((self.sums[to] - self.sums[self.starts]) * _powers(len(self.sums))[1][self.starts] + np.uint64(n_bytes))
 
-    def word(self, i: int) -> str:
-        return self.data[self.starts[i] : self.ends[i]].tobytes().decode()
+    def texts(self, which: np.ndarray) -> list[str]:
+        """The words at these places, all decoded at once."""
+        if not len(which):
+            return []
+        sizes = self.ends[which] - self.starts[which] + 1
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(self.starts[which] - ends + sizes, sizes)
+        joined = self.data[np.minimum(at, len(self.data) - 1)]
+        joined[ends - 1] = 32  # words hold no spaces
+        return joined[:-1].tobytes().decode().split(" ")
 
     def row_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(self.rows), np.diff(self.bounds))
