@@ -2,13 +2,15 @@ import shutil
 
 import pytest
 
-from tests.fixtures import DELIVERY_SCHEMA, delivery, encoded, valid_envelope
+from tests.fixtures import CHANGE_SCHEMA, DELIVERY_SCHEMA, change_row, delivery, encoded, valid_envelope
 from tidemark.operators import receive, reports
+from tidemark.operators.publish import message_encode
 from tidemark.session import tolerant_session
 from tidemark.sources.store import materialize, read_store
 from tidemark.sources.tables import AUDIT_RECORDS
 from tidemark.spec import vehicle_signals_spec
 from tidemark.streaming import receiver
+from tidemark.streaming.publisher import publish_stream
 from tidemark.streaming.receiver import ReceiverFolders, process_deliveries, receive_stream
 
 SPEC = vehicle_signals_spec()
@@ -64,3 +66,29 @@ def test_a_failed_store_write_is_reported_and_a_retry_stores_the_record(spark, t
     assert spark.read.parquet(folders.audit).count() == 1
     names = [r.name for r in spark.read.parquet(folders.telemetry).orderBy("name").collect()]
     assert names == ["DeltaChangePersistenceFailed", "DeltaChangeProcessed", "DeltaChangeValidationFailed"]
+
+
+def test_only_the_days_of_a_batch_are_read_from_the_store(spark, tmp_path):
+    folders = ReceiverFolders.under(str(tmp_path))
+    later = encoded(valid_envelope(commit_version=6, event_id="vehicle_signals-tram88.axle_load-v6-insert", commit_timestamp="2026-03-19T00:00:00Z"))
+    old, new = (spark.createDataFrame([delivery(body)], DELIVERY_SCHEMA) for body in (_body(5), later))
+    process_deliveries(old, SPEC, folders, "c1")
+    process_deliveries(new, SPEC, folders, "c2")
+    for rows, path in ((old, "v5-insert"), (new, "v6-insert")):
+        stored = receiver.stored_paths(receive.classify_receipt(rows, SPEC), None, folders, "c3")
+        assert len(stored.inputFiles()) == 2
+        assert [path in r.audit_path for r in stored.collect()] == [True]
+        scan = stored._jdf.queryExecution().executedPlan().toString()
+        assert "commit_date" in scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert [r.outcome for r in process_deliveries(old, SPEC, folders, "c3").collect()] == ["duplicate"]
+    nothing_valid = spark.createDataFrame([delivery(b"{")], DELIVERY_SCHEMA)
+    assert receiver.stored_paths(receive.classify_receipt(nothing_valid, SPEC), None, folders, "c4").count() == 0
+
+
+def test_changes_go_to_a_log_of_another_format(spark, tmp_path):
+    feed = spark.createDataFrame([change_row(), change_row(key="tram88.door_count")], CHANGE_SCHEMA)
+    feed.write.parquet(str(tmp_path / "feed"))
+    log = str(tmp_path / "log")
+    publish_stream(spark, str(tmp_path / "feed"), SPEC, log, str(tmp_path / "checkpoint"), log_format="json").awaitTermination()
+    sent = {(r.key, r.value) for r in spark.read.schema("key string, value string").json(log).collect()}
+    assert sent == {(r.key, r.value) for r in message_encode(feed, SPEC).collect()} and len(sent) == 2

@@ -23,15 +23,19 @@ def publish_stream(
     spark: SparkSession,
     feed_path: str,
     spec: TableSpec,
-    log_dir: str,
+    log_dir: str | None,
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str = "publisher",
     max_files_per_trigger: int | None = None,
+    log_format: str = "parquet",
+    log_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the publisher; ``trigger`` defaults to ``availableNow`` (run once).
 
-    A service passes ``SERVICE_TRIGGER``.
+    A service passes ``SERVICE_TRIGGER``.  ``log_format`` and ``log_options``
+    name another sink for the ``key`` and ``value`` columns, such as ``kafka``
+    with its servers and topic; ``log_dir`` is then None.
     """
     reader = spark.readStream.schema(spec.change_feed_schema)
     if max_files_per_trigger:
@@ -39,8 +43,8 @@ def publish_stream(
     messages = message_encode(reader.parquet(feed_path), spec)
     writer = (
         messages.writeStream.queryName(query_name)
-        .format("parquet")
-        .option("path", log_dir)
+        .format(log_format)
+        .options(**({"path": log_dir} if log_dir else {}), **(log_options or {}))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
