@@ -102,6 +102,17 @@ def test_packing_is_whole_gapless_and_tight(spark, folder):
     assert max(ends.values()) <= 2048 and len(ends) <= sum(ends.values()) / 2048 + 1.5
 
 
+def test_words_encoded_apart_give_the_ids_of_whole_texts(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["", None, " \t\n", "One two, one TWO's 42", "a\u00a0b \u00a0 c", "<|endoftext|> x<|startoftext|>y", " \u0308x e\u0301 \x00 \x85 z", "東京都 " * 50, "w" * 5000]
+    expected = [[*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, packing.END] for text in texts]
+    for cached in (packing.CACHED_WORDS, 1):  # the second never has room for what it learnt
+        monkeypatch.setattr(packing, "CACHED_WORDS", cached)
+        encoder = packing.WordEncoder(path)
+        for _ in range(2):
+            assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+
 def test_plan_uses_every_piece_once():
     rng = random.Random(3)
     histogram = Counter(rng.choice([1, 2, 30, 511, 700, 1025, 2047, 2048]) for _ in range(3000))
