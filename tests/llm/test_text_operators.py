@@ -181,6 +181,23 @@ def test_near_copies_match_brute_force(spark):
             assert (got[i] == got[j]) == (near_copies.similarity(bags[i], bags[j]) >= 0.8)
 
 
+def test_copies_that_are_like_only_their_original_form_one_group(spark):
+    rng, original = random.Random(11), _prose(500, 1000).split()
+    texts = []
+    for i in range(1000):
+        copy = list(original)
+        for at in rng.sample(range(5, 995), 5):
+            copy[at] = f"edit{i}"
+        texts.append(" ".join(copy))
+    texts.insert(600, " ".join(original))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bags = list(near_copies._bags(pa.array(texts), near_copies.frequent_shingles(documents)))
+    like = {i for i in range(len(texts)) if near_copies.similarity(bags[i], bags[600]) >= 0.8}
+    assert len(like) > 990 and sum(near_copies.similarity(bags[i], bags[i + 1]) >= 0.8 for i in range(500)) < 5
+    got = {r.doc_id: r.class_id for r in near_copies.grouped(documents).collect()}
+    assert {got[i] for i in like} == {min(like)}
+
+
 def test_classifier_finds_hidden_positives():
     rng = random.Random(5)
     texts = [_prose(i) + (" grumblefoo" if i % 5 == 0 else "") for i in range(900)]

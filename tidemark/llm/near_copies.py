@@ -12,9 +12,12 @@ There are at most 100 times the mean number of shingles per document of them,
 whatever the corpus, and each is frequent in at least one part of the input, so
 the parts propose and a second pass counts.
 
-Candidates are never all pairs of a band.  A member is compared with the band's
-first document and with its neighbour in the order of all samples, and equal texts
-are reduced to one beforehand.  Groups then merge across bands.
+Equal texts are reduced to one beforehand.  Two members of a band are compared
+unless links already join them or too few of their samples agree for near copies.
+To join most of them early, members first meet their neighbour in the order of all
+samples and the band's centre, the member that shares its bands with most documents:
+the original, where the others are edits of it.  Where groups remain apart, several
+centres follow, and then all pairs across groups, in blocks of bounded size.
 
 Null and empty texts are copies of each other; texts of fewer than five words
 are a single shingle.
@@ -26,7 +29,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import map_columns, stored
@@ -36,6 +40,10 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 SIMILAR = 0.8
 FREQUENT = 0.01
+#: Of 32 samples; one in a million pairs with a similarity of 0.8 has fewer.
+LEAST_AGREEING = 14
+CENTRES = (1, 8)
+BLOCK = 500
 _TABLE_BITS = 16
 
 _RNG = np.random.default_rng(5)
@@ -175,13 +183,59 @@ def _only(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, rows.drop("slot").schema)
 
 
-def links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs ``a > b`` of near copies, enough to connect each group, among the documents whose ``doc_id`` is in ``distinct``."""
+def _agree(a: str, b: str) -> Column:
+    """Whether enough samples of two documents are equal; each sample is a byte in an array of four numbers."""
+    differ = F.lit(0)
+    for i in range(4):
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        for bits in (4, 2, 1):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, bits))
+        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+    return differ <= 32 - LEAST_AGREEING
+
+
+def _near(pairs: DataFrame, documents: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are near copies."""
+    texts = _only(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    both = pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
+    both = both.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
+
+    def compare(batch: pa.RecordBatch) -> list[pa.Array]:
+        sides = zip(_bags(batch.column("text_a"), frequent.value), _bags(batch.column("text_b"), frequent.value), strict=True)
+        return [pa.array([similarity(a, b) for a, b in sides], pa.float64())]
+
+    return map_columns(both, ["a", "b"], {"similarity": "double"}, compare).filter(F.col("similarity") >= SIMILAR).select("a", "b")
+
+
+def _central_pairs(member: DataFrame, centres: int) -> DataFrame:
+    """Each member with its neighbour and with the most central member of each of ``centres`` shares of the band."""
+    other = F.struct("doc_id", "class_id", "samples")
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(centres)).alias("share")
+    centre = member.groupBy("band", share).agg(F.max(F.struct("shared", F.xxhash64("doc_id").alias("tie"), other.alias("other"))).alias("centre"))
+    part = F.pmod(F.shiftrightunsigned(F.col("samples")[0], 48), F.lit(256))  # neighbours share their first samples
+    beside = F.lag(other).over(Window.partitionBy("band", part).orderBy("samples", "doc_id"))
+    own = ["doc_id", "class_id", "samples"]
+    pairs = member.join(centre.select("band", "centre.other"), "band").select(*own, "other")
+    return pairs.unionByName(member.select(*own, beside.alias("other")))
+
+
+def _all_pairs(member: DataFrame) -> DataFrame:
+    """All pairs of each band, dealt so that a member meets at most some ``BLOCK`` others in one place."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    left = member.select("band", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"), "doc_id", "class_id", "samples")
+    right = member.select("band", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.struct("doc_id", "class_id", "samples").alias("other"))
+    apart = (F.col("class_id") > F.col("other.class_id")) & _agree("samples", "other.samples")
+    right = right.withColumnsRenamed({"band": "other_band", "block": "other_block"})
+    return left.join(right, (F.col("band") == F.col("other_band")) & (F.col("block") == F.col("other_block")) & apart)
+
+
+def classes(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id``, the smallest ID of its group, for those documents named in ``distinct`` that have near copies there."""
     documents = documents.select("doc_id", "text")
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
 
     def sign(batch: pa.RecordBatch) -> list[pa.Array]:
-        keys, order = [], []
+        keys, agreeing = [], []
         for w in words(batch.column("text")):
             row, found, counts = shingles(w)
             samples = signatures(np.searchsorted(row, np.arange(w.rows)), found, weights(found, counts, frequent.value))
@@ -189,28 +243,36 @@ def links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
             for i in range(ROWS):
                 band = mix(band + samples[:, i::ROWS])
             keys += list(band.view(np.int64))
-            order += [x.tobytes() for x in samples[:, :8].astype(">u8")]
-        return [pa.array(keys, pa.list_(pa.int64())), pa.array(order, pa.binary())]
+            agreeing += list(np.ascontiguousarray(samples[:, :32].astype(np.uint8)).view(">i8").astype(np.int64))
+        return [pa.array(keys, pa.list_(pa.int64())), pa.array(agreeing, pa.list_(pa.int64()))]
 
-    signed = stored(map_columns(documents, ["doc_id"], {"bands": "array<bigint>", "samples": "binary"}, sign), "signatures")
+    signed = stored(map_columns(documents, ["doc_id"], {"bands": "array<bigint>", "samples": "array<bigint>"}, sign), "signatures")
     signed = signed.join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     member = stored(signed.select("doc_id", "samples", F.explode("bands").alias("band")), "band-members")
-    first = member.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    member = member.join(first, "band")
-    part = F.pmod(F.xxhash64(F.substring("samples", 1, 16)), F.lit(256))  # neighbours share their first samples
-    beside = F.lag("doc_id").over(Window.partitionBy("band", part).orderBy("samples", "doc_id"))
-    pairs = member.select(F.col("doc_id").alias("a"), "b", beside.alias("beside")).select("a", F.explode(F.array("b", "beside")).alias("b"))
-    pairs = stored(pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
-
-    texts = _only(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    both = pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-    both = both.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
-
-    def compare(batch: pa.RecordBatch) -> list[pa.Array]:
-        sides = zip(_bags(batch.column("text_a"), frequent.value), _bags(batch.column("text_b"), frequent.value), strict=True)
-        return [pa.array([similarity(a, b) for a, b in sides], pa.float64())]
-
-    return map_columns(both, ["a", "b"], {"similarity": "double"}, compare).filter(F.col("similarity") >= SIMILAR)
+    sizes = member.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    member = stored(member.join(sizes, "band"), "shared-bands")
+    member = member.drop("n").join(member.groupBy("doc_id").agg(F.sum("n").alias("shared")), "doc_id")
+
+    found = links = compared = None
+    for centres in (*CENTRES, None):
+        if found is None:
+            apart = member.withColumn("class_id", F.col("doc_id"))
+        else:
+            apart = member.join(found, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        bands = apart.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+        apart = stored(apart.join(bands.filter("least < most").select("band", "n"), "band"), "bands-apart")
+        if found is not None and apart.isEmpty():
+            break
+        pairs = _central_pairs(apart, centres) if centres else _all_pairs(apart)
+        pairs = pairs.filter((F.col("class_id") != F.col("other.class_id")) & _agree("samples", "other.samples"))
+        pairs = pairs.select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct()
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        new = stored(_near(pairs, documents, frequent), "near-pairs")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        links = new if links is None else links.unionByName(new)
+        if found is None or not new.isEmpty():
+            found = components(links)
+    return found
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -239,8 +301,8 @@ def grouped(documents: DataFrame) -> DataFrame:
     own = documents.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
     own = stored(own, "text-digests")
     one = stored(own.groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-texts")
-    classes = components(links(documents, one.select(F.col("first").alias("doc_id")))).withColumnRenamed("doc_id", "first")
-    one = one.join(classes, "first", "left").select("digest", F.coalesce("class_id", "first").alias("class_id"))
+    near = classes(documents, one.select(F.col("first").alias("doc_id"))).withColumnRenamed("doc_id", "first")
+    one = one.join(near, "first", "left").select("digest", F.coalesce("class_id", "first").alias("class_id"))
     return own.join(one, "digest").select("doc_id", "class_id")
 
 
