@@ -198,6 +198,17 @@ def test_copies_that_are_like_only_their_original_form_one_group(spark):
     assert {got[i] for i in like} == {min(like)}
 
 
+def test_only_frequent_shingles_leave_the_executors(spark, monkeypatch):
+    texts = [_prose(i, 50) + (" one two three four five" if i % 10 == 0 else "") for i in range(300)]
+    documents = spark.createDataFrame([(x,) for x in texts], "text string").repartition(20)
+    received, to_arrow = [], type(documents).toArrow
+    monkeypatch.setattr(type(documents), "toArrow", lambda self: received.append(to_arrow(self)) or received[-1])
+    hashes, share = near_copies.frequent_shingles(documents)
+    counts = Counter(x for w in map(str.split, texts) for x in {tuple(w[i : i + 5]) for i in range(len(w) - 4)})
+    assert sorted(share * 300) == pytest.approx(sorted(n for n in counts.values() if n > 3))
+    assert sum(len(x) for x in received) < 1000
+
+
 def test_classifier_finds_hidden_positives():
     rng = random.Random(5)
     texts = [_prose(i) + (" grumblefoo" if i % 5 == 0 else "") for i in range(900)]

@@ -9,8 +9,9 @@ from the texts.  Linked documents form a group.
 The inverse document frequency levels off at one per cent of the documents:
 rarer shingles all weigh the same.  Hence only frequent ones need counting.
 There are at most 100 times the mean number of shingles per document of them,
-whatever the corpus, and each is frequent in at least one part of the input, so
-the parts propose and a second pass counts.
+whatever the corpus.  A first pass counts shingles by a few bits of their hash, in a
+table of fixed size; those in slots that aren't frequent can't be so themselves, and
+Spark counts the others one by one.
 
 Equal texts are reduced to one beforehand.  Two members of a band are compared
 unless links already join them or too few of their samples agree for near copies.
@@ -45,6 +46,7 @@ LEAST_AGREEING = 14
 CENTRES = (1, 8)
 BLOCK = 500
 _TABLE_BITS = 16
+_SLOT_BITS, _PIECE_BITS = 18, 10
 
 _RNG = np.random.default_rng(5)
 _R = _RNG.gamma(2, 1, 1 << _TABLE_BITS).astype(np.float32)
@@ -76,45 +78,46 @@ def shingles(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in more than ``FREQUENT`` of the documents, sorted, with their document frequency as a share."""
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, total = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
-        new: list[np.ndarray] = []
-
-        def merge() -> None:
-            nonlocal hashes, counts
-            own, n = np.unique(np.concatenate(new), return_counts=True) if new else (hashes[:0], counts[:0])
-            both, at = np.unique(np.concatenate([hashes, own]), return_inverse=True)
-            hashes, counts = both, np.bincount(at, np.concatenate([counts, n]), len(both)).astype(np.int64)
-            new.clear()
+    slot = lambda found: (found >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+    texts, n = documents.select("text"), documents.count()
 
+    def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _SLOT_BITS, np.int64)
         for batch in batches:
-            total += len(batch)
             for w in words(batch.column("text")):
-                new.append(shingles(w)[1])
-                if sum(map(len, new)) > 1 << 21:
-                    merge()
-        merge()
-        often = hashes[counts > FREQUENT * total]
-        yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64))], ["shingle"])
-
-    proposed = documents.select("text").mapInArrow(propose, "shingle bigint").distinct().toArrow().column(0)
-    proposed = np.sort(proposed.to_numpy().view(np.uint64))
+                counts += np.bincount(slot(shingles(w)[1]), minlength=len(counts))
+        pieces = [x.tobytes() for x in counts.reshape(-1, 1 << _PIECE_BITS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(1 << _PIECE_BITS, np.int64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_py(), np.int64)
+        return pa.table({"piece": table.column("piece")[:1], "often": pa.array([np.packbits(total > FREQUENT * n).tobytes()], pa.binary())})
+
+    slots = texts.mapInArrow(count_slots, "piece int, counts binary").groupBy("piece").applyInArrow(add, "piece int, often binary")
+    pieces = slots.toArrow().sort_by("piece").column("often").to_pylist()
+    if not pieces:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    often = np.unpackbits(np.frombuffer(b"".join(pieces), np.uint8)).astype(bool)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(len(proposed), np.int64), 0
+        held: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["shingle", "n"])
+
         for batch in batches:
-            total += len(batch)
             for w in words(batch.column("text")):
                 found = shingles(w)[1]
-                at = np.minimum(np.searchsorted(proposed, found), len(proposed) - 1)
-                counts += np.bincount(at[proposed[at] == found], minlength=len(proposed))
-        there = counts > 0
-        yield pa.RecordBatch.from_arrays([pa.array(proposed[there].view(np.int64)), pa.array(counts[there])], ["shingle", "n"])
+                held.append(found[often[slot(found)]])
+                if sum(map(len, held)) > 1 << 21:
+                    yield counted()
+        yield counted()
 
-    n = documents.count()
-    if not len(proposed) or not n:
-        return np.zeros(0, np.uint64), np.zeros(0)
-    counts = documents.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counts.filter(F.col("n") > FREQUENT * n).toArrow()
     hashes, share = rows.column(0).to_numpy().view(np.uint64), rows.column(1).to_numpy() / n
     order = np.argsort(hashes)
