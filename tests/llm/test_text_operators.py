@@ -54,6 +54,26 @@ def test_base_secrets_and_propagated_constants():
     assert secrets.mask(None) is None and secrets.mask("plain: words") == "plain: words"
 
 
+def test_keys_and_passphrases_are_read_to_their_end():
+    # None of these credentials is real.
+    body = "".join(random.Random(1).choices("ABCDEFGHabcdefgh01234567+/", k=6000))
+    lines = "\n".join(body[i : i + 64] for i in range(0, 6000, 64))
+    block = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n"
+    for name, literal in [
+        ("private_key", block.replace("\n", "\\n")),
+        ("private_key", block),
+        ("private_key", body),
+        ("private_key", lines),
+        ("db_pwd", "correct horse battery staple"),
+        ("db_pwd", 'correct \\"horse\\" battery staple'),
+        ("password_" + "of_the_service_" * 9, "q7Gk2Vw9Tz4Lm8"),
+    ]:
+        for text in (f'{{"type": "x", "{name}": "{literal}", "id": 1}}', f'{name} = """{literal}"""\n'):
+            assert secrets.mask(text) == text.replace(literal, secrets.MASK)
+    assert secrets.mask("note: 'tis late\ndb_pwd = 'q7Gk2Vw9Tz4Lm8'\ndon't") == "note: 'tis late\ndb_pwd = '<secret>'\ndon't"
+    assert secrets.find_secrets('title: "several plain words"') == []
+
+
 def test_longest_rule_wins():
     trie = url_rules.RuleTrie(url_rules.PAGE_RULES)
     fit = lambda url: (rule := trie.match(*url_rules.split_url(url))) and rule.host + rule.path

@@ -31,11 +31,14 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
+# A name starts only where no other could, and repetitions never give back what they took: long runs are read once.
 _PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_$][\w$.-]{0,80})["'\]]{0,2}[\x20\t]*(?::=|=>|=(?!=)|:(?!//))[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n]{1,4096})"|'(?P<single>[^'\n]{1,4096})'|(?P<bare>[^\s"',;(){}\[\]<>]+))""",
+    r"""(?<![\w$.-])[\d.-]*+(?P<name>[A-Za-z_$][\w$.-]*+)["'\]]{0,2}[\x20\t]*+(?::=|=>|=(?!=)|:(?!//))[\x20\t]*+"""
+    r"""(?:\"{3}(?P<long_double>(?:[^"\\]+|\\[\s\S]|"(?!""))++)\"{3}|'{3}(?P<long_single>(?:[^'\\]+|\\[\s\S]|'(?!''))++)'{3}"""
+    r"""|"(?P<double>(?:[^"\\]+|\\[\s\S])++)"|'(?P<single>(?:[^'\\]+|\\[\s\S])++)'|(?P<bare>[^\s"',;(){}\[\]<>]+))""",
     re.ASCII,
 )
+_KEY_BLOCK = re.compile(r"\s*-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 #: How much each word of a name speaks for a credential.
 NAME_SCORES = {
@@ -58,9 +61,15 @@ def _name_score(name: str) -> float:
 
 
 def _literal_score(literal: str) -> float:
-    """From 0 for words and short values to 3 for long random ones."""
-    if len(literal) < 8 or literal.startswith(("$", "%", "http:", "https:")) or " " in literal:
+    """From 0 for words and short values to 3 for long random ones and private keys; 1 for several words, which may be a passphrase."""
+    if len(literal) < 8 or literal.startswith(("$", "%", "http:", "https:")):
         return 0
+    if _KEY_BLOCK.match(literal):
+        return 3
+    parts = literal.split()
+    if len(parts) > 1 and len(literal) < 32 * len(parts):  # encoded keys have longer lines
+        return 1
+    literal = "".join(parts)
     n = len(literal)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(literal[:256]).values()) if n <= 256 else 4.0
     kinds = sum(any(test(c) for c in literal[:256]) for test in (str.isdigit, str.isupper, str.islower))
@@ -70,9 +79,14 @@ def _literal_score(literal: str) -> float:
 def _named(text: str) -> list[Finding]:
     bound: dict[str, tuple[int, int]] = {}  # the literal that each name stands for
     reach: dict[tuple[int, int], float] = {}  # the best score of the names that a literal reaches
-    for m in _PAIR.finditer(text):
+    after = 0
+    while m := _PAIR.search(text, after):
         group = m.lastgroup
         at = m.span(group)
+        after = m.end()
+        if group in ("double", "single") and "\n" in m[group] and (_name_score(m["name"]) < 2 or text[after : after + 1].isalnum()):
+            after = at[0]  # more likely an apostrophe or a stray quote than a literal
+            continue
         if group == "bare":
             at = bound.get(m[group].rstrip("."), at)
         bound[m["name"]] = at
