@@ -32,7 +32,7 @@ def _texts():
     rng = random.Random(11)
     prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
     texts, shared = [None, "", " \n", "one", "One", "one two three", "one two three four", "x " * 900], prose(60)
-    for size in (9, 60, 75, 130, 700):
+    for size in (9, 60, 75, 130, 700, 1026, 2049):
         original = prose(size)
         texts.append(" ".join(original))
         for _ in range(60):

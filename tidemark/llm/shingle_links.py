@@ -75,6 +75,15 @@ class Bands:
         return np.searchsorted(self.least, sizes, "right") - 1
 
 
+def _wide_sketch(found: np.ndarray) -> np.ndarray | None:
+    """A sketch of at least a bit for each shingle, a power of two, for sets that would fill the common one."""
+    if len(found) < 2 * _SKETCH:
+        return None
+    bits = 1 << (len(found) - 1).bit_length()
+    odd = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(documents: DataFrame) -> DataFrame:
     """Size, two sums that tell sets apart, and a sketch for each document.
 
@@ -83,7 +92,7 @@ def _sets(documents: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _COUNT_BITS, np.int32)
-        types = {"doc_id": pa.int64(), "n": pa.int64(), "sum": pa.int64(), "other_sum": pa.int64(), "sketch": pa.list_(pa.int64()), "piece": pa.int32(), "counts": pa.binary()}
+        types = {"doc_id": pa.int64(), "n": pa.int64(), "sum": pa.int64(), "other_sum": pa.int64(), "sketch": pa.list_(pa.int64()), "wide": pa.list_(pa.int64()), "piece": pa.int32(), "counts": pa.binary()}
 
         def rows(how_many: int, /, **columns: object) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(how_many, t) for c, t in types.items()], list(types))
@@ -97,12 +106,14 @@ def _sets(documents: DataFrame) -> DataFrame:
                 odd = np.bincount(row * _SKETCH + (found % np.uint64(_SKETCH)).astype(np.int64), minlength=w.rows * _SKETCH) & 1
                 sketch = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(w.rows, -1)
                 sums = [np.diff(x).view(np.int64) for x in sums]
-                yield rows(w.rows, doc_id=batch.column("doc_id").slice(w.first, w.rows), n=np.diff(ends), sum=sums[0], other_sum=sums[1], sketch=list(sketch))
+                wide = [_wide_sketch(found[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True)]
+                ids = batch.column("doc_id").slice(w.first, w.rows)
+                yield rows(w.rows, doc_id=ids, n=np.diff(ends), sum=sums[0], other_sum=sums[1], sketch=list(sketch), wide=wide)
         pieces = counts.reshape(-1, 1 << _PIECE_BITS)
         some = np.flatnonzero(pieces.any(1))
         yield rows(len(some), piece=some, counts=[pieces[i].tobytes() for i in some])
 
-    return documents.mapInArrow(read, "doc_id bigint, n bigint, sum bigint, other_sum bigint, sketch array<bigint>, piece int, counts binary")
+    return documents.mapInArrow(read, "doc_id bigint, n bigint, sum bigint, other_sum bigint, sketch array<bigint>, wide array<bigint>, piece int, counts binary")
 
 
 def _popularity(sets: DataFrame) -> np.ndarray:
@@ -224,9 +235,26 @@ def _may_link(a: str, b: str) -> Column:
     return ((100 + SIMILAR) * F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= room) & ((100 + SIMILAR) * differ <= room)
 
 
-def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are similar enough."""
-    texts = texts_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).dropDuplicates(["doc_id"])
+def _may_link_widely(a: str, b: str) -> Column:
+    """The same by the wide sketches, where both sets have one; the wider of two is folded to the width of the other."""
+    wide = [F.col(f"{x}.wide") for x in (a, b)]
+    sizes = [F.coalesce(F.size(x), F.lit(0)) for x in wide]
+    words = F.least(*sizes)
+
+    def differ(i: Column) -> Column:
+        folded = [F.get(x, i).bitwiseXOR(F.when(n > words, F.get(x, i + words)).otherwise(F.lit(0))) for x, n in zip(wide, sizes, strict=True)]
+        return F.bit_count(folded[0].bitwiseXOR(folded[1]))
+
+    total = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), lambda sum_, i: sum_ + differ(i))
+    room = (100 - SIMILAR) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return F.when(words > 0, (100 + SIMILAR) * total <= room).otherwise(True)
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are similar enough; few others get as far as that."""
+    pairs = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").filter(_may_link("x", "y") & _may_link_widely("x", "y"))
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    texts = texts_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -266,7 +294,7 @@ def link_groups(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = stored(_sets(documents), "shingle-sets")
-    own = sets.filter(F.col("n").isNotNull()).select("doc_id", "n", "sum", "other_sum", "sketch")
+    own = sets.filter(F.col("n").isNotNull()).drop("piece", "counts")
     same = ["n", "sum", "other_sum"]
     distinct = stored(own.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "distinct-sets")
     n_docs, largest = own.count(), distinct.agg(F.max("n")).first()[0] or 0
@@ -276,19 +304,18 @@ def link_groups(documents: DataFrame) -> DataFrame:
     salt = F.when(F.col("kind") >= 8, F.pmod(F.xxhash64("doc_id"), F.lit(64)))
     index = stored(index.repartition("key", salt).sortWithinPartitions("key").mapInArrow(_repeated, index.schema), "shared-parts")
 
-    sketches = own.select("doc_id", F.struct("n", "sketch").alias("set"))
+    sketches = own.select("doc_id", F.struct("n", "sketch", "wide").alias("set"))
     middle = index.groupBy("key").agg(F.max_by("doc_id", "typical").alias("other"))
     pairs = index.select("key", "doc_id").join(middle, "key").filter("doc_id <> other")
     pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-    both = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
-    links = stored(_linked(stored(both.filter(_may_link("x", "y")).select("a", "b"), "pairs"), documents), "links")
+    links = stored(_linked(pairs, sketches, documents), "links")
     found = components(links)
 
     members = index.join(found, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     split = members.groupBy("key").agg(F.count("*").alias("members"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
     split = split.filter("members > 2 and least < most").select("key", "members")  # two have met already
-    members = stored(members.join(split, "key").join(sketches, "doc_id").select("*", "set.*"), "parts-apart")
-    more = stored(_linked(stored(_apart(members), "pairs-apart"), documents), "links-apart")
+    members = stored(members.join(split, "key").join(sketches, "doc_id").select("*", "set.n", "set.sketch"), "parts-apart")
+    more = stored(_linked(_apart(members), sketches, documents), "links-apart")
     if not more.isEmpty():
         found = components(links.unionByName(more))
 
