@@ -30,7 +30,7 @@ from tidemark.spec import (
 )
 
 
-def _tie_breakers(spec: TableSpec) -> list[str]:
+def tie_breakers(spec: TableSpec) -> list[str]:
     preferred = [c for c in ("updated_at", spec.value_column) if c and c in spec.payload_names]
     return preferred + [c for c in spec.non_key_columns if c not in preferred]
 
@@ -47,7 +47,7 @@ def table_snapshot(changes: DataFrame, spec: TableSpec, as_of: int | None = None
     order = F.struct(
         F.col(COMMIT_VERSION).alias("_v"),
         (F.col(CHANGE_TYPE) == DELETE).alias("_deleted"),
-        *[F.col(c) for c in _tie_breakers(spec)],
+        *[F.col(c) for c in tie_breakers(spec)],
     )
     newest = rows.groupBy(spec.key).agg(F.max(order).alias("_n"))
     return newest.where(~F.col("_n._deleted")).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.json import to_compact_json
+from tidemark.functions.once import with_computed
 from tidemark.functions.text import first_failure, is_null_or_empty, is_valid_key
 from tidemark.spec import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, TableSpec
 
@@ -122,8 +123,8 @@ def canonical_json(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def change_row_checks(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Publishable rows that break a pre-envelope rule, with the first rule broken."""
+def change_row_reason(spec: TableSpec) -> Column:
+    """The first pre-envelope rule that a publishable change row breaks, or null."""
     strings = [n for n in spec.payload_names if isinstance(spec.field_type(n), T.StringType)]
     times = [n for n in spec.payload_names if isinstance(spec.field_type(n), T.TimestampType)]
     value = F.col(spec.value_column) if spec.value_column else F.lit(0.0)
@@ -134,7 +135,7 @@ def change_row_checks(changes: DataFrame, spec: TableSpec) -> DataFrame:
     for n in times:
         time_missing = time_missing | F.col(n).isNull()
     key_ok = is_valid_key(F.col(spec.key)) if isinstance(spec.field_type(spec.key), T.StringType) else F.lit(True)
-    reason = first_failure(
+    return first_failure(
         [
             ("empty_string", empty),
             ("value_not_numeric", value.isNull()),
@@ -145,13 +146,31 @@ def change_row_checks(changes: DataFrame, spec: TableSpec) -> DataFrame:
             ("timestamp_missing", time_missing),
         ]
     )
+
+
+def change_row_checks(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Publishable rows that break a pre-envelope rule, with the first rule broken."""
     return (
         publishable_changes(changes, spec)
-        .select(F.col(spec.key), F.col(COMMIT_VERSION), F.col(CHANGE_TYPE), reason.alias("reason"))
+        .select(F.col(spec.key), F.col(COMMIT_VERSION), F.col(CHANGE_TYPE), change_row_reason(spec).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
+def checked_messages(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every publishable row, either ``sent`` with its message ``value`` or ``held`` with the ``reason``."""
+    rows = with_computed(publishable_changes(changes, spec), {"reason": change_row_reason(spec)})
+    ok = F.col("reason").isNull()
+    return rows.select(
+        F.col(spec.key),
+        F.col(COMMIT_VERSION),
+        F.col(CHANGE_TYPE),
+        F.when(ok, F.lit("sent")).otherwise(F.lit("held")).alias("status"),
+        "reason",
+        F.when(ok, to_compact_json(F.struct(*envelope_columns(spec)))).alias("value"),
+    )
+
+
 def table_diff_messages(before: DataFrame, after: DataFrame, spec: TableSpec, version: int, ts: Column) -> DataFrame:
     """Diff two states of any keyed table and encode the publishable changes.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.json import to_compact_json
 from tidemark.functions.once import with_computed
 from tidemark.functions.text import first_failure
+from tidemark.operators.receive import classify_receipt
 from tidemark.operators.validate import decode_bodies, parsed_envelope, replay_rules
 from tidemark.spec import TableSpec
 
@@ -50,24 +51,44 @@ def replay_messages(audit: DataFrame, event_ids: DataFrame, spec: TableSpec) ->
     return found.unionByName(missing)
 
 
-def messages_as_deliveries(messages: DataFrame, partition: str = "0") -> DataFrame:
-    """Read ``(key, value)`` files of a folder log as consumed deliveries.
+def revalidated(quarantined: DataFrame, spec: TableSpec) -> DataFrame:
+    """Refused deliveries judged again under ``spec``, as if sent anew.
 
-    The folder has no broker positions, so each message's position is its
-    row index within its file, its enqueue time the file's modification time,
-    and the file plus row index its physical identity.
+    A message sent anew gets a position of its own, so a missing one no longer
+    counts.  ``old_reason`` is why it was refused, ``reason`` what is still wrong.
     """
-    meta = messages["_metadata"]
+    sent = quarantined.withColumnsRenamed({"partition": "old_partition", "offset": "old_offset", "reason": "old_reason"}).withColumns(
+        {"partition": F.lit("0"), "partition_context": F.lit(None).cast("string"), "offset": F.lit("0")}
+    )
+    return classify_receipt(sent, spec)
+
+
+def messages_as_deliveries(messages: DataFrame, partition: str = "0", row_index: bool = True) -> DataFrame:
+    """Read ``(key, value)`` messages of a log as consumed deliveries.
+
+    A broker's own columns (``partition``, ``offset``, ``timestamp``) are kept.
+    A folder has no positions: there a message's position is its row index within
+    its file, its enqueue time the file's modification time, and the file plus row
+    index its physical identity.  Formats whose rows have no index, such as JSON
+    lines, number them by the task that reads them.
+    """
+    if {"partition", "offset", "timestamp"} <= set(messages.columns):
+        file, index, time = F.lit(""), F.col("offset"), F.col("timestamp")
+        at = F.col("partition").cast("string")
+    else:
+        meta = messages["_metadata"]
+        file, time, at = meta["file_path"], meta["file_modification_time"], F.lit(partition)
+        index = meta["row_index"] if row_index else F.monotonically_increasing_id()
     return messages.select(
-        F.lit(partition).alias("partition"),
+        at.alias("partition"),
         F.lit(None).cast("string").alias("partition_context"),
-        meta["row_index"].cast("string").alias("offset"),
-        meta["row_index"].alias("sequence_number"),
-        meta["file_modification_time"].alias("enqueued_time"),
-        F.col("key").alias("partition_key"),
-        F.col("key"),
+        index.cast("string").alias("offset"),
+        index.alias("sequence_number"),
+        time.alias("enqueued_time"),
+        F.col("key").cast("string").alias("partition_key"),
+        F.col("key").cast("string").alias("key"),
         F.col("value").cast("binary").alias("body"),
-        meta["file_modification_time"].alias("received_at"),
-        meta["file_path"].alias("_row_file"),
-        meta["row_index"].alias("_row_index"),
+        time.alias("received_at"),
+        F.concat(file, F.lit("#"), at).alias("_row_file"),
+        index.alias("_row_index"),
     )

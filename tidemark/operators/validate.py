@@ -61,17 +61,29 @@ def _names_equal(obj: Column, names: list[str]) -> Column:
     return F.coalesce(J.object_names(obj) == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
 
 
+def _fields_accepted(obj: Column, names: list[str], optional: tuple[str, ...]) -> Column:
+    """Whether an object has all ``names`` and besides these only ``optional`` ones, which hold strings or nulls."""
+    if not optional:
+        return _names_equal(obj, names)
+    required = F.array_except(J.object_names(obj), F.array(*[F.lit(n) for n in optional]))
+    ok = F.coalesce(required == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
+    for name in optional:
+        value = J.member(obj, name)
+        ok = ok & (value.isNull() | J.is_json_string(J.kind(value)) | J.is_json_null(J.kind(value)))
+    return ok
+
+
 def parsed_envelope(spec: TableSpec) -> tuple[Column, Column]:
     """(parsed, envelope struct) over a decoded frame; the struct is null unless parsed."""
     top_types = {f.name: f.dataType for f in spec.envelope_schema.fields}
-    ok = F.col(_OBJ).isNotNull() & _names_equal(F.col(_OBJ), spec.envelope_names)
+    ok = F.col(_OBJ).isNotNull() & _fields_accepted(F.col(_OBJ), spec.envelope_names, spec.optional_members)
     values = []
     for name in ENVELOPE_HEAD:
         f_ok, f_val = _decode_value(_m(name), top_types[name])
         ok = ok & f_ok
         values.append(f_val.alias(name))
     payload_member = _m("payload")
-    p_ok = F.col(_POBJ).isNotNull() & _names_equal(F.col(_POBJ), spec.payload_names)
+    p_ok = F.col(_POBJ).isNotNull() & _fields_accepted(F.col(_POBJ), spec.payload_names, spec.optional_payload_members)
     p_values = []
     for f in spec.payload.fields:
         f_ok, f_val = _decode_value(_p(f.name), f.dataType)

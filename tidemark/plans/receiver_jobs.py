@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import receive, validate
+from tidemark.operators import receive, replay, validate
 from tidemark.session import tolerant_session
-from tidemark.sources.store import materialize, new_run_dir, read_store, write_capture
+from tidemark.sources.store import append_messages, materialize, new_run_dir, read_messages, read_store, write_capture
 from tidemark.sources.tables import AUDIT_RECORDS, read_deliveries, read_table
 from tidemark.spec import vehicle_signals_spec
-from tidemark.streaming.receiver import ReceiverFolders, process_deliveries
+from tidemark.streaming.receiver import ReceiverFolders, StoreWriteError, process_deliveries
 
 SPEC = vehicle_signals_spec()
 
@@ -166,3 +169,60 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, capture_id: str = "qu
     folder = f"{run}/quarantine"
     write_capture(rows, folder, ("capture_id",))
     return read_store(spark, folder, QUARANTINE_SCHEMA).drop("capture_id")
+
+
+def storage_failure_recovery(spark: SparkSession, data_dir: str, refused_days: tuple[str, ...] = ("2026-03-25",)) -> DataFrame:
+    """Rehearse an outage of the audit store: receive while it refuses some commit days, then again once it works.
+
+    Returns every delivery whose failure was reported, with its outcome at the second attempt.
+    """
+    run = new_run_dir(spark, "storage-failure")
+    folders, capture_id = ReceiverFolders.under(run), f"capture-{run.rsplit('-', 1)[-1]}"
+    base = read_table(spark, data_dir, "audit_records")
+
+    def refuse(records: DataFrame, folder: str) -> None:
+        if not records.where(F.col("commit_date").cast("string").isin(*refused_days)).isEmpty():
+            raise OSError("the store is not writable")
+        write_capture(records, folder)
+
+    with suppress(StoreWriteError):
+        process_deliveries(read_deliveries(spark, data_dir), SPEC, folders, capture_id, base, refuse)
+    received = process_deliveries(read_deliveries(spark, data_dir), SPEC, folders, capture_id, base)
+    reported = read_store(spark, folders.telemetry, TELEMETRY_SCHEMA).where(F.col("name") == "DeltaChangePersistenceFailed")
+    outcomes = receive.outcome_columns(received).withColumnRenamed("outcome", "retry_outcome")
+    at = ["partition", "offset", "sequence_number", "event_id"]
+    return outcomes.join(reported, at, "left_semi").select(*at, "audit_path", "retry_outcome")
+
+
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, members: tuple[str, ...] = ("trace_id",), payload_members: tuple[str, ...] = ("unit",)
+) -> DataFrame:
+    """Send refused deliveries again after the contract came to allow more members, and report which pass now.
+
+    Passing messages go to the log as they were and are received from there; the others stay in quarantine.
+    """
+    run = new_run_dir(spark, "dead-letters")
+    spec = replace(SPEC, optional_members=members, optional_payload_members=payload_members)
+    base = read_table(spark, data_dir, "audit_records")
+    judged = materialize(replay.revalidated(quarantine_rejects(spark, data_dir), spec))
+    passes = F.col("outcome") == "valid"
+    append_messages(judged.where(passes).select("key", F.col("body").cast("string").alias("value")), f"{run}/log")
+    failing = judged.where(~passes).select(
+        F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"), "sequence_number", "enqueued_time", "key", "body", "reason"
+    )
+    write_capture(failing.withColumn("capture_id", F.lit("dead-letters")), f"{run}/quarantine", ("capture_id",))
+    deliveries = replay.messages_as_deliveries(read_messages(spark, f"{run}/log"))
+    process_deliveries(deliveries, spec, ReceiverFolders.under(f"{run}/received"), "dead-letters", base)
+
+    stored = base.select("audit_path").distinct().withColumn("_stored", F.lit(True))
+    rows = judged.where(passes).join(stored, "audit_path", "left").unionByName(judged.where(~passes), allowMissingColumns=True)
+    return rows.select(
+        F.col("old_partition").alias("partition"),
+        F.col("old_offset").alias("offset"),
+        "sequence_number",
+        "old_reason",
+        F.col("reason").alias("new_reason"),
+        passes.alias("passes"),
+        F.when(passes, F.col("audit_path")).alias("audit_path"),
+        F.when(passes, F.coalesce("_stored", F.lit(False))).alias("stored_before"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as C
+from tidemark.operators import history
 from tidemark.operators.publish import publishable_changes
 from tidemark.sources.store import checkpoint_root, folder_has_files, new_run_dir
 from tidemark.sources.tables import read_table
@@ -40,6 +41,11 @@ def table_snapshot(spark: SparkSession, data_dir: str, as_of: int | None = None)
     return C.table_snapshot(read_table(spark, data_dir, "signal_changes"), SPEC, as_of)
 
 
+def signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each key with the versions and times between which it held."""
+    return history.signal_history(read_table(spark, data_dir, "signal_changes"), SPEC)
+
+
 def change_feed_diff(
     spark: SparkSession,
     data_dir: str,

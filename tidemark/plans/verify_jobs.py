@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import receive, reconcile, reports, telemetry
+from tidemark.operators import changes, history, receive, reconcile, reports, telemetry
 from tidemark.operators.validate import decode_bodies, parsed_envelope
 from tidemark.session import tolerant_session
 from tidemark.sources.store import materialize, new_run_dir
 from tidemark.sources.tables import read_deliveries, read_table
 from tidemark.spec import vehicle_signals_spec
+from tidemark.streaming import consumers
 
 SPEC = vehicle_signals_spec()
 
@@ -21,6 +22,13 @@ RESTART_TIME = "2026-03-16T00:00:00Z"
 TELEMETRY_FROM = "2026-03-09T00:00:00Z"
 
 
+def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys on which a copy of the table built from the whole log differs from the source."""
+    source = changes.table_snapshot(read_table(spark, data_dir, "signal_changes"), SPEC)
+    images = consumers.valid_envelopes(read_table(spark, data_dir, "deliveries"), SPEC).select("payload.*", F.col("commit_version").alias("version"))
+    return history.replica_drift(materialize(source), materialize(consumers.newest_rows(images, SPEC)), SPEC)
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 

@@ -44,13 +44,22 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def append_messages(messages: DataFrame, log_dir: str) -> None:
-    """Append ``(key, value)`` messages to a log folder."""
-    messages.select("key", "value").write.mode("append").parquet(log_dir)
+def append_messages(messages: DataFrame, log_dir: str | None, log_format: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Append ``(key, value)`` messages to a log.
+
+    The log is a folder, or whatever ``log_format`` and its ``options`` name, such as
+    ``kafka`` with its servers and topic; ``log_dir`` is then None.
+    """
+    writer = messages.select("key", "value").write.mode("append").format(log_format).options(**(options or {}))
+    writer.save(**({"path": log_dir} if log_dir else {}))
 
 
-def read_messages(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.schema("key string, value string").parquet(log_dir)
+def read_messages(spark: SparkSession, log_dir: str | None, log_format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """The messages of a log in the format in which they were appended."""
+    reader = spark.read.format(log_format).options(**(options or {}))
+    if not log_dir:
+        return reader.load()
+    return reader.schema("key string, value string").load(log_dir)
 
 
 def append_ordered(messages: DataFrame, log_dir: str) -> None:

@@ -64,6 +64,9 @@ class TableSpec:
     publishable: tuple[str, ...] = (INSERT, UPDATE_POSTIMAGE)
     value_column: str | None = None
     mutable_columns: tuple[str, ...] = field(default=())
+    #: Members that a receiver accepts but doesn't need, each a string or null.
+    optional_members: tuple[str, ...] = ()
+    optional_payload_members: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         check_identifier(self.catalog, "catalog")
