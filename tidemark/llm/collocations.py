@@ -32,7 +32,7 @@ LONGEST = 4
 NO_LANGUAGE = "und"
 #: A fingerprint's last bits hold its number of words; that of no words counts a language's words.
 _SIZE_BITS = 3
-_HELD = 1 << 22
+_HELD = 1 << 21
 _BASE = 0xD1342543DE82EF95
 
 #: Lower-cases A-Z and ends lines at all marks that end a phrase: . , ; : ! ? and line or page breaks.
