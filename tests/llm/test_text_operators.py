@@ -229,12 +229,10 @@ def test_only_frequent_shingles_leave_the_executors(spark, monkeypatch):
     assert sum(len(x) for x in received) < 1000
 
 
-def test_classifier_finds_hidden_positives():
+def test_classifier_finds_hidden_positives(spark):
     rng = random.Random(5)
-    texts = [_prose(i) + (" grumblefoo" if i % 5 == 0 else "") for i in range(900)]
-    found = [x for w in positive_unlabelled.words(pa.array(texts)) for x in np.split(*(lambda r, h: (h, np.searchsorted(r, np.arange(1, w.rows))))(*positive_unlabelled.features(w)))]
-    trusted = np.array([i % 5 == 0 and rng.random() < 0.5 for i in range(900)])
-    model = positive_unlabelled._train(found, trusted, 0.15)
+    rows = [(i, _prose(i) + (" grumblefoo" if i % 5 == 0 else ""), 1 if i % 5 == 0 and rng.random() < 0.5 else None) for i in range(900)]
+    model = positive_unlabelled.fit(spark.createDataFrame(rows, "doc_id bigint, text string, label int"), prior=0.15)
     score = model.score(pa.array([_prose(10_000 + i) + (" grumblefoo" if i % 2 else "") for i in range(200)]))
     assert np.mean((score >= 0.5) == (np.arange(200) % 2 == 1)) > 0.95
 
@@ -250,3 +248,26 @@ def test_stages_keep_the_columns_and_survive_odd_and_empty_tables(spark, odd, fo
         for name, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, folder).checkpoint()
             assert name == "packing" or docs.columns == odd.columns, name
+
+
+def test_a_batch_decided_again_keeps_the_same_documents(spark):
+    index = exact_copies.new_index(spark)
+    batch = spark.createDataFrame([(1, "One"), (2, "one"), (3, "two")], "doc_id bigint, text string")
+    later = spark.createDataFrame([(9, "ONE"), (8, "four")], "doc_id bigint, text string")
+    for _ in range(2):
+        assert {r.doc_id for r in exact_copies.without_copies(batch, index).collect()} == {2, 3}
+    assert [r.doc_id for r in exact_copies.without_copies(later, index).collect()] == [8]
+
+
+def test_filters_leave_columns_of_any_name_as_they_were(spark):
+    names = ["score", "_text", "_id", "_digest", "_own", "id", "own", "row", "label", "trusted", "known", "kept"]
+    rows = [(i, _prose(i), *[f"{name} {i}" for name in names]) for i in range(8)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(i, 0) for i in range(8)], "doc_id bigint, toxic int")
+    for kept in (
+        classifiers.without_toxic(documents, labels),
+        exact_copies.without_copies(documents, exact_copies.new_index(spark)),
+        near_copies.without_near_copies(documents),
+    ):
+        assert sorted(map(tuple, kept.collect())) == rows and kept.columns == documents.columns
+    assert [r[2:] for r in sorted(map(tuple, secrets.masked(documents).collect()))] == [r[2:] for r in rows]

@@ -7,6 +7,9 @@ every text gets the assumed prior.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,8 @@ GOOD_FROM = 0.7
 def learn(documents: DataFrame, labels: DataFrame, label: str, trained_on: Column) -> Model:
     """A model of ``labels.<label>`` from the documents for which ``trained_on`` holds."""
     known = labels.select(F.col("doc_id").alias("_labelled"), F.col(label).alias("label"))
-    rows = documents.select("doc_id", "text").filter(trained_on)
-    return fit(rows.join(known, rows.doc_id == known["_labelled"], "left").drop("_labelled"))
+    ids = documents.select("doc_id").filter(trained_on)
+    return fit(documents, ids.join(known, ids.doc_id == known["_labelled"], "left").drop("_labelled"))
 
 
 def _held_out_scores(spark: SparkSession, data_dir: str, label: str, out: Column, threshold: float) -> DataFrame:
@@ -45,5 +48,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
     """The documents that score below ``threshold``, with their columns as they were."""
     model = learn(documents, labels, "toxic", F.lit(True))
-    scored = score(documents.withColumn("_text", F.col("text")), model)
-    return scored.filter(F.col("score") < threshold).select(*[c for c in documents.columns])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(batch.column("text")) < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -5,8 +5,10 @@ was kept.  A new batch is reduced to one row per digest, the digests that the
 index lacks are found by a sort-merge anti-join, and those are appended.
 
 Null counts as the empty text.  Of equal texts the largest ``doc_id`` stays; of
-repeated rows with that ID, one.  If the index already holds the text, none
-stays and ``keep_id`` is the ID that the index names.
+repeated rows with that ID, one.  If the index already holds the text, ``keep_id`` is
+the ID that the index names, and only the document with that ID stays.  So a batch that
+is decided again, because its result was lost, gives the same result, except for rows
+without an ID: these only stay while the index lacks their text.
 """
 
 from __future__ import annotations
@@ -66,14 +68,16 @@ def decide(documents: DataFrame, index: DigestIndex) -> DataFrame:
     groups = stored(groups.join(known, "digest", "left"), "digest-groups")
     index.append(groups.filter("known is null").select("digest", F.col("largest").alias("keep_id")))
     rows = own.groupBy("digest", "doc_id").agg(F.count("*").alias("rows"))
+    keep_id = F.when(F.col("known"), F.col("known_id")).otherwise(F.col("largest"))
+    stays = F.when(F.col("known"), F.coalesce(F.col("doc_id") == F.col("known_id"), F.lit(False))).otherwise(F.col("doc_id").eqNullSafe(F.col("largest")))
     return (
         rows.join(groups, "digest")
-        .select("*", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("repeat"))
+        .select("*", keep_id.alias("keep_id"), F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("repeat"))
         .select(
             "doc_id",
-            F.coalesce("known_id", "largest").alias("keep_id"),
+            "keep_id",
             "group_size",
-            (F.col("known").isNull() & F.col("doc_id").eqNullSafe(F.col("largest")) & (F.col("repeat") == 1)).alias("kept"),
+            (stays & (F.col("repeat") == 1)).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
     )
@@ -86,10 +90,10 @@ def new_index(spark: SparkSession) -> DigestIndex:
 
 def without_copies(documents: DataFrame, index: DigestIndex) -> DataFrame:
     """The documents that stay, with their columns as they were."""
-    stays = decide(documents, index).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    rows = documents.withColumn("_own", F.lower(F.hex(digest("text"))))
-    rows = rows.join(stays, rows.doc_id.eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")), "left_semi")
-    return rows.dropDuplicates(["doc_id", "_own"]).select(*documents.columns)
+    stays = decide(documents, index).filter("kept").select("doc_id", "text_sha256")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.lower(F.hex(digest("text"))).alias("own"))
+    rows = rows.join(stays, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("text_sha256")), "left_semi")
+    return rows.dropDuplicates(["id", "own"]).select("row.*")
 
 
 def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ Labels, IDs and other columns are never features.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import map_columns
+from tidemark.llm.frames import map_columns, stored
 from tidemark.llm.words import Words, mix, words
 
 STYLE_STEPS = 12
@@ -107,67 +108,73 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def fit(training: DataFrame, positives: int = 5000, unlabelled: int = 10000, prior: float | None = None) -> Model:
-    """Train on ``doc_id``, ``text`` and ``label``, which is 1 for trusted positives.
+def fit(documents: DataFrame, labels: DataFrame | None = None, positives: int = 5000, unlabelled: int = 10000, prior: float | None = None) -> Model:
+    """Train on those of ``documents`` (``doc_id``, ``text``) that ``labels`` names, with a ``label`` of 1 for trusted positives.
 
-    At most ``positives`` and ``unlabelled`` texts, chosen by a hash of their
-    ID, are gathered for training.  Rows with another label or none are
-    unlabelled text.  Unless ``prior`` is given, the share of positives is
-    estimated over all rows with a label.  Without positives or text the model
-    gives every text the prior.
+    Without ``labels``, the documents have a ``label`` themselves.  At most ``positives``
+    and ``unlabelled`` texts are drawn by a hash of their ID, before any text is read.
+    Rows with another label or none are unlabelled text.  Unless ``prior`` is given, the
+    share of positives is estimated over all rows with a label.  Without positives or
+    text the model gives every text the prior.
     """
+    ids = (documents if labels is None else labels).select("doc_id", "label")
     if prior is None:
-        n, ones = training.filter("label is not null").agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        n, ones = ids.filter("label is not null").agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         prior = (ones + 1) / (n + 2)
-    ids = training.select("doc_id", "label")
     chosen = (
         ids.filter("label = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(positives).select("doc_id", F.lit(True).alias("trusted"))
     ).unionByName(ids.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(unlabelled).select("doc_id", F.lit(False).alias("trusted")))
-    sample = training.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id"), "training-texts")
+    hashes = _telling_features(sample)
 
     def found(batch: pa.RecordBatch) -> list[pa.Array]:
         out = []
         for w in words(batch.column("text")):
-            row, hashes = features(w)
-            out += [x.tobytes() for x in np.split(hashes, np.searchsorted(row, np.arange(1, w.rows)))]
-        return [pa.array(out, pa.binary())]
+            row, all_hashes = features(w)
+            known, at = _positions(hashes, all_hashes)
+            out += [x.astype(np.int32) for x in np.split(at, np.searchsorted(row[known], np.arange(1, w.rows)))]
+        return [pa.array(out, pa.list_(pa.int32()))]
 
-    rows = map_columns(sample, ["trusted"], {"features": "binary"}, found).toArrow()
-    trusted = np.array(rows.column("trusted").to_pylist(), bool)
-    return _train([np.frombuffer(x.as_py(), np.uint64) for x in rows.column("features")], trusted, prior)
+    rows = map_columns(sample, ["trusted"], {"features": "array<int>"}, found).toArrow()
+    return _train(hashes, [x.values.to_numpy() for x in rows.column("features")], np.array(rows.column("trusted").to_pylist(), bool), prior)
 
 
-def _counts(positives: list[np.ndarray], unlabelled: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All features, and in how many texts of either kind each occurs."""
-    p, in_p = np.unique(np.concatenate(positives), return_counts=True)
-    u, in_u = np.unique(np.concatenate(unlabelled), return_counts=True)
-    hashes = np.union1d(p, u)
-    counts = np.zeros((2, len(hashes)), np.int32)
-    counts[0, np.searchsorted(hashes, p)] = in_p
-    counts[1, np.searchsorted(hashes, u)] = in_u
-    return hashes, counts[0], counts[1]
+def _telling_features(sample: DataFrame, most: int = 4000) -> np.ndarray:
+    """The ``most`` features, sorted, whose share of positives differs most from that of unlabelled texts, beyond chance."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trusted = batch.column("trusted").to_numpy(zero_copy_only=False)
+            for w in words(batch.column("text")):
+                row, hashes = features(w)
+                every, place = np.unique(hashes, return_inverse=True)
+                in_p = np.bincount(place, trusted[w.first + row], len(every)).astype(np.int64)
+                columns = [every.view(np.int64), in_p, np.bincount(place, minlength=len(every)) - in_p]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["feature", "in_p", "in_u"])
 
-def _train(texts: list[np.ndarray], trusted: np.ndarray, prior: float, most: int = 4000, steps: int = 400) -> Model:
+    n_p, n_u = sample.agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).first()
+    if not n_p or not n_u:
+        return np.zeros(0, np.uint64)
+    counts = sample.mapInArrow(count, "feature bigint, in_p bigint, in_u bigint").groupBy("feature").agg(F.sum("in_p").alias("in_p"), F.sum("in_u").alias("in_u"))
+    both = (F.col("in_p") + F.col("in_u")) / (n_p + n_u)
+    apart = F.abs(F.col("in_p") / n_p - F.col("in_u") / n_u) / F.sqrt(both * (1 - both) * (1 / n_p + 1 / n_u) + 1e-12)
+    best = counts.filter("in_p + in_u >= 4").withColumn("apart", apart).filter("apart >= 3").orderBy(F.desc("apart"), "feature").limit(most)
+    return np.sort(best.select("feature").toArrow().column(0).to_numpy().view(np.uint64))
+
+
+def _train(hashes: np.ndarray, own: list[np.ndarray], trusted: np.ndarray, prior: float, steps: int = 400) -> Model:
+    """A model of the features ``hashes``; ``own`` has the places there of each text's features."""
     bias = float(np.log(prior / (1 - prior)))
     n_p, n_u = int(trusted.sum()), int((~trusted).sum())
     if not n_p or not n_u:
         return Model(np.zeros(0, np.uint64), np.zeros(0), bias, prior)
-    hashes, in_p, in_u = _counts([x for x, known in zip(texts, trusted, strict=True) if known], [x for x, known in zip(texts, trusted, strict=True) if not known])
-    both = (in_p + in_u) / (n_p + n_u)
-    apart = np.abs(in_p / n_p - in_u / n_u) / np.sqrt(both * (1 - both) * (1 / n_p + 1 / n_u) + 1e-12)
-    apart[(in_p + in_u < 4) | (apart < 3)] = 0  # beyond chance, for as many features as a language has
-    best = np.sort(np.argsort(-apart, kind="stable")[:most])
-    best = best[apart[best] > 0]
-    hashes = hashes[best]
-    own = [_positions(hashes, x)[1] for x in texts]
-    row, at = np.repeat(np.arange(len(texts)), [len(x) for x in own]), np.concatenate(own)
+    row, at = np.repeat(np.arange(len(own)), [len(x) for x in own]), np.concatenate(own)
 
     share = np.where(trusted, 1 / n_p, 1 / n_u)
-    theta, mean, square = np.zeros(len(best) + 1), np.zeros(len(best) + 1), np.zeros(len(best) + 1)
+    theta, mean, square = np.zeros(len(hashes) + 1), np.zeros(len(hashes) + 1), np.zeros(len(hashes) + 1)
     theta[-1] = bias
     for step in range(1, steps + 1):
-        z = np.bincount(row, theta[at], len(texts)) + theta[-1]
+        z = np.bincount(row, theta[at], len(own)) + theta[-1]
         positive = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         if step <= steps // 4:  # the convex loss finds the right side for every text, the bounded one then ignores outliers
             loss, rise, fall = np.logaddexp(0, z), positive, positive - 1
@@ -181,7 +188,7 @@ def _train(texts: list[np.ndarray], trusted: np.ndarray, prior: float, most: int
             slope = -slope
         else:
             slope = slope + np.where(trusted, prior * share * fall, 0)
-        gradient = np.append(np.bincount(at, slope[row], len(best)), slope.sum()) + 2e-5 * theta
+        gradient = np.append(np.bincount(at, slope[row], len(hashes)), slope.sum()) + 2e-5 * theta
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         theta -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return Model(hashes, theta[:-1], float(theta[-1]), prior)
