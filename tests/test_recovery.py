@@ -129,3 +129,12 @@ def test_history_has_every_state_of_a_key(spark):
         ("tram88.axle_load", 5, 9.0, 8, "delete", False),
         ("tram88.axle_load", 9, None, None, None, True),
     ]
+
+
+def test_quarantine_holds_what_the_last_run_refused(spark, tmp_path):
+    folder = str(tmp_path / "quarantine")
+    for run, bodies in enumerate([[b"{", b"{", encoded(valid_envelope())], [b"[]"], [encoded(valid_envelope())]]):
+        data = tmp_path / str(run)
+        spark.createDataFrame([delivery(body, offset=i) for i, body in enumerate(bodies)], DELIVERY_SCHEMA).write.parquet(str(data / "deliveries.parquet"))
+        held = receiver_jobs.quarantine_rejects(spark, str(data), folder).collect()
+        assert sorted((r.offset, bytes(r.body)) for r in held) == [(i, body) for i, body in enumerate(bodies) if body in (b"{", b"[]")]

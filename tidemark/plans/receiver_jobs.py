@@ -13,6 +13,7 @@ from tidemark.operators import receive, replay, validate
 from tidemark.session import tolerant_session
 from tidemark.sources.store import append_messages, materialize, new_run_dir, read_messages, read_store, write_capture
 from tidemark.sources.tables import AUDIT_RECORDS, read_deliveries, read_table
+from tidemark.sources.versions import VersionedTables
 from tidemark.spec import vehicle_signals_spec
 from tidemark.streaming.receiver import ReceiverFolders, StoreWriteError, process_deliveries
 
@@ -40,19 +41,6 @@ TELEMETRY_SCHEMA = T.StructType(
     ]
 )
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.StringType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("sequence_number", T.LongType()),
-        T.StructField("enqueued_time", T.TimestampType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("body", T.BinaryType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("capture_id", T.StringType()),
-    ]
-)
-
 
 def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict typed decoding of every delivered body."""
@@ -158,17 +146,16 @@ def telemetry_events(spark: SparkSession, data_dir: str, capture_id: str | None
     return read_store(spark, folders.telemetry, TELEMETRY_SCHEMA).drop("capture_id")
 
 
-def quarantine_rejects(spark: SparkSession, data_dir: str, capture_id: str = "quarantine") -> DataFrame:
+def quarantine_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every delivery the receiver refuses, with its raw body and reason.
 
-    A rerun with the same capture id replaces the quarantine contents.
+    A rerun into the same ``folder`` replaces what it held, also if nothing is refused any more.
     """
-    run = new_run_dir(spark, "quarantine")
+    tables = VersionedTables(spark, folder or new_run_dir(spark, "quarantine"))
     receipt = receive.classify_receipt(read_deliveries(spark, data_dir), SPEC)
-    rows = receive.quarantine_rows(receipt.where(F.col("outcome") != "valid")).withColumn("capture_id", F.lit(capture_id))
-    folder = f"{run}/quarantine"
-    write_capture(rows, folder, ("capture_id",))
-    return read_store(spark, folder, QUARANTINE_SCHEMA).drop("capture_id")
+    rows = receive.quarantine_rows(receipt.where(F.col("outcome") != "valid"))
+    tables.switch(tables.write("rejects", rows, F.lit(0), [0]))
+    return tables.read("rejects", rows.schema)
 
 
 def storage_failure_recovery(spark: SparkSession, data_dir: str, refused_days: tuple[str, ...] = ("2026-03-25",)) -> DataFrame:

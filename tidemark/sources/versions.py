@@ -55,7 +55,7 @@ class VersionedTables:
         """Write new copies of all ``parts``; they count from the next ``switch`` on.  A part without rows ends."""
         folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
         rows = rows.withColumn("_part", part)
-        rows.repartitionByRange("_part", *rows.columns[:1]).write.partitionBy("_part").parquet(folder)
+        rows.repartitionByRange("_part", *rows.columns[:3]).write.partitionBy("_part").parquet(folder)
         self._written.add(folder)
         held = set(self._names(folder))
         return {f"{table}/{p}": f"{folder}/_part={p}" if f"_part={p}" in held else None for p in parts}
