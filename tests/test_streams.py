@@ -6,7 +6,7 @@ from tests.fixtures import CHANGE_SCHEMA, DELIVERY_SCHEMA, change_row, delivery,
 from tidemark.operators import receive, reports
 from tidemark.operators.publish import message_encode
 from tidemark.session import tolerant_session
-from tidemark.sources.store import materialize, read_store
+from tidemark.sources.store import checkpoint_root, materialize, read_store
 from tidemark.sources.tables import AUDIT_RECORDS
 from tidemark.spec import vehicle_signals_spec
 from tidemark.streaming import receiver
@@ -92,3 +92,20 @@ def test_changes_go_to_a_log_of_another_format(spark, tmp_path):
     publish_stream(spark, str(tmp_path / "feed"), SPEC, log, str(tmp_path / "checkpoint"), log_format="json").awaitTermination()
     sent = {(r.key, r.value) for r in spark.read.schema("key string, value string").json(log).collect()}
     assert sent == {(r.key, r.value) for r in message_encode(feed, SPEC).collect()} and len(sent) == 2
+
+
+def test_micro_batches_leave_nothing_in_the_shared_folder(spark, tmp_path):
+    log, folders = str(tmp_path / "log"), ReceiverFolders.under(str(tmp_path / "out"))
+    for n in range(4):
+        rows = [delivery(_body(n), offset=2 * n), delivery(b"{", offset=2 * n + 1)]
+        spark.createDataFrame(rows, DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark))
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    before = sorted(str(x.getPath()) for x in files.listStatus(root))
+    query = receive_stream(spark, log, SPEC, folders, str(tmp_path / "checkpoint"), outcomes_dir=str(tmp_path / "outcomes"), max_files_per_trigger=1)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 3
+    assert sorted(str(x.getPath()) for x in files.listStatus(root)) == before
+    assert {bytes(r.body) for r in read_store(spark, folders.audit, AUDIT_RECORDS).collect()} == {_body(n) for n in range(4)}
+    assert [bytes(r.body) for r in spark.read.parquet(folders.quarantine).collect()] == [b"{"] * 4
+    assert spark.read.parquet(str(tmp_path / "outcomes")).count() == 8

@@ -73,7 +73,7 @@ def messages_as_deliveries(messages: DataFrame, partition: str = "0", row_index:
     lines, number them by the task that reads them.
     """
     if {"partition", "offset", "timestamp"} <= set(messages.columns):
-        file, index, time = F.lit(""), F.col("offset"), F.col("timestamp")
+        file, index, time = F.col("topic") if "topic" in messages.columns else F.lit(""), F.col("offset"), F.col("timestamp")
         at = F.col("partition").cast("string")
     else:
         meta = messages["_metadata"]

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.times import utc_day
 from tidemark.operators.receive import classify_receipt
-from tidemark.sources.store import materialize
+from tidemark.sources.store import scratch
 from tidemark.sources.tables import DELIVERIES
 from tidemark.sources.versions import VersionedTables, distinct_parts, hash_part
 from tidemark.spec import TableSpec
@@ -50,11 +50,13 @@ def newest_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def update_copy(tables: VersionedTables, deliveries: DataFrame, spec: TableSpec, parts: int = 64) -> None:
     """Merge deliveries into the stored copy of the table; only parts with one of their keys are rewritten."""
     rows = valid_envelopes(deliveries, spec).select("payload.*", F.col("commit_version").alias("version"))
-    new, part, schema = materialize(newest_rows(rows, spec)), hash_part(spec.key, parts), copy_schema(spec)
-    touched = distinct_parts(new, part)
-    if touched:
-        merged = newest_rows(tables.read("copy", schema, touched).unionByName(new), spec)
-        tables.switch(tables.write("copy", merged, part, touched))
+    part, schema = hash_part(spec.key, parts), copy_schema(spec)
+    with scratch(deliveries.sparkSession, "copy-update") as keep:
+        new = keep(newest_rows(rows, spec))
+        touched = distinct_parts(new, part)
+        if touched:
+            merged = newest_rows(tables.read("copy", schema, touched).unionByName(new), spec)
+            tables.switch(tables.write("copy", merged, part, touched))
 
 
 def first_messages(events: DataFrame) -> DataFrame:
@@ -79,7 +81,11 @@ def update_hourly_totals(tables: VersionedTables, deliveries: DataFrame, spec: T
     day = utc_day(F.col("commit_timestamp")).alias("day")
     payload = [f"payload.{c}" for c in ("signal_value", "signal_type", "vehicle_id")]
     rows = valid_envelopes(deliveries, spec).select("event_id", "commit_version", day, "commit_timestamp", *payload)
-    new = materialize(first_messages(rows))
+    with scratch(deliveries.sparkSession, "totals-update") as keep:
+        _add_events(tables, keep(first_messages(rows)))
+
+
+def _add_events(tables: VersionedTables, new: DataFrame) -> None:
     part = F.floor(F.col("commit_version") / VERSIONS_PER_PART).cast("int")
     touched = distinct_parts(new, part)
     if not touched:

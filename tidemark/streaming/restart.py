@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.replay import messages_as_deliveries
-from tidemark.sources.store import read_store
+from tidemark.sources.store import read_store, scratch
 from tidemark.sources.tables import AUDIT_RECORDS
 from tidemark.spec import TableSpec
 from tidemark.streaming.publisher import publish_stream
@@ -48,7 +48,9 @@ class Pipeline:
         spec, folders = self.spec, self.folders
 
         def step(batch: DataFrame, batch_id: int) -> None:
-            process_deliveries(batch, spec, folders, f"receiver-{checkpoint_query_id(spark, checkpoint)}-{batch_id}")
+            capture_id = f"receiver-{checkpoint_query_id(spark, checkpoint)}-{batch_id}"
+            with scratch(spark, "receiver-step") as keep:
+                process_deliveries(batch, spec, folders, capture_id, keep=keep)
 
         (
             stream.writeStream.queryName("receiver")
