@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import corpus_pipeline
 from tidemark.llm import byte_pairs, classifiers, exact_copies, fingerprints, katz, near_copies, packing, positive_unlabelled, secrets, url_rules
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, _text string, digest string"
+START = object()
 _WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "té", "vo") for b in ("na", "rin", "sol", "t", "xu", "bel")]
 
 
@@ -84,28 +86,50 @@ def test_longest_rule_wins():
     assert [fit(u) for u in (None, "", "example.com/en/", "http://com", "http://xcom./", "http://shop.net/en/")] == [None] * 6
 
 
-def test_pairs_of_each_history_add_up_to_one():
-    rng = np.random.default_rng(0)
-    lower = rng.dirichlet(np.ones(40))
-    for rate in (0.2, 1.5, 30):
-        first, counts = np.repeat(np.arange(7), 40), rng.poisson(rate, 280) * (rng.random(280) < 0.5)
-        total = np.bincount(first, 10 ** katz.back_off(first, counts, np.tile(lower, 7)))
-        seen = np.bincount(first, counts) > 0
-        assert np.allclose(total[seen], 1)
-
-
-def test_word_scores_match_plain_counts(spark, folder):
-    rows = katz.document_scores(spark, folder).collect()
+def _plain_katz(trained):
+    """The probability of a word after another, with weights that are sums over the whole vocabulary."""
+    follows = Counter(pair for text in trained for pair in zip([START, *text], text))
+    single, histories = Counter(t for text in trained for t in text), Counter()
+    for (before, _), n in follows.items():
+        histories[before] += n
+    unseen = min(max(sum(n == 1 for n in single.values()), 1) / single.total(), 0.5)
+    lower = {t: (1 - unseen) * n / single.total() for t, n in single.items()} | {"<unknown>": unseen}
+    stays = katz.discounts([sum(n == r for n in follows.values()) for r in range(1, 7)])
+    kept = {pair: n * stays[n - 1] if n <= 5 else n - katz.RESERVED for pair, n in follows.items()}
+
+    def after(before):
+        if before not in histories:
+            return lower
+        seen = {t: kept[before, t] / histories[before] for t in lower if (before, t) in kept}
+        rest = sum(p for t, p in lower.items() if t not in seen)
+        own = {t: (1 - sum(seen.values())) * p / rest for t, p in lower.items()} | seen
+        assert math.isclose(sum(own.values()), 1)
+        return own
+
+    after = cache(after)
+    return lambda before, t: after(before).get(t, after(before)["<unknown>"])
+
+
+@pytest.mark.parametrize("often", [1 << 21, 16])
+def test_word_scores_match_plain_counts(spark, folder, tmp_path, monkeypatch, often):
+    monkeypatch.setattr(katz, "PART_TOKENS", often)  # few tokens for each task make many words frequent ones
+    texts = {i: text for i, text in enumerate(ODD)} | {i: _prose(i, 25) + f" only{i}" for i in range(100, 160)}
+    more = [(i, texts[i]) for i in range(100, 160)]
+    spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").union(spark.createDataFrame(more, "doc_id bigint, text string")).repartition(
+        5
+    ).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = katz.document_scores(spark, str(tmp_path)).collect()
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
-    trained = [x for i, x in [*enumerate(ODD), (9, ODD[9]), (None, _prose(3))] if i is None or zlib.crc32(str(i).encode()) % 10]
-    counts = Counter(t for text in trained for t in tokens(text))
+    trained = [tokens(x) for i, x in [*texts.items(), (9, ODD[9]), (None, _prose(3))] if i is None or zlib.crc32(str(i).encode()) % 10]
+    counts = Counter(t for text in trained for t in text)
     n, v = sum(counts.values()), len(counts)
-    assert len(rows) == len(ODD) + 2
+    plain = _plain_katz(trained)
+    assert len(rows) == len(texts) + 2 and sum(r.held_out for r in rows) > 3
     for r in rows:
-        own = tokens(_prose(3) if r.doc_id is None else ODD[r.doc_id])
+        own = tokens(_prose(3) if r.doc_id is None else texts[r.doc_id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in counts for t in own), n)
         assert math.isclose(r.base_score, sum(math.log10((counts[t] + 0.1) / (n + 0.1 * (v + 1))) for t in own), rel_tol=1e-9)
-        assert r.score < 0
+        assert math.isclose(r.score, sum(math.log10(plain(a, b)) for a, b in zip([START, *own], own)), rel_tol=1e-9)
 
 
 def test_packing_is_whole_gapless_and_tight(spark, folder):

@@ -2,217 +2,228 @@
 
 A word after a word it was seen with has its Good-Turing discounted share; what
 the discounts free is spread over all other words by the weight that makes the
-probabilities add up to exactly one (Katz, 1987).  Below pairs, words that make
-up at least ``COMMON`` of the training text have their own probability, and all
-rarer ones and the unknown word share the rest evenly.  There are at most
-``1 / COMMON`` common words, so every task can have them.
-
-Counts are never gathered in one place.  Each part of the input groups its tokens
-by their first word and sends each group, with the documents it occurs in, to the
-partition that owns the word.  There the counts of all parts meet, the model's
-table for these words arises, the tokens are scored by it, and sums for each
-document go back.  Discounts are estimated in each partition, from its own
-random share of the histories.
-
-Null texts count as empty: they consist of the end token.  Without training text
-every token is unknown.
+probabilities add up to exactly one (Katz, 1987).  Below pairs, each word has its
+share of the training text, less the share of words seen once, which goes to the
+unknown word.
+
+Words are counted first, in a stored table.  Then each part of the input sends its
+pairs, with the texts they occur in, to the task that owns the second word; a frequent
+word's pairs are dealt to many tasks by their first word.  So one task knows all
+occurrences of a pair.  It writes, again to a stored table,
+
+- for each text, sums over its pairs of logarithms of counts, and how many pairs
+  were seen once, twice and so on;
+- for each first word, how many different pairs were seen once, twice and so on;
+- the pairs of texts that training didn't show.
+
+The discounts, the same for the whole corpus, and the back-off weights follow from
+these by plain aggregation, and turn the sums into probabilities.
+
+Null texts count as empty: they consist of the end token.  Repeated rows count as
+often as they occur.  Without training text every token is unknown, and certain to be so.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import held_out, stored
 from tidemark.llm.words import mix, runs, words
 
 START, END = np.uint64(1), np.uint64(2)
-COMMON = 1e-6
+#: Counts up to this one are discounted by Good and Turing's rule, higher ones by ``RESERVED`` occurrences.
 DISCOUNTED = 5
+RESERVED = 0.1
 CHUNK_TOKENS, CHUNK_TEXTS = 1 << 22, (1 << 16) - 1
-_BLOCK = "part int, chunk bigint, texts binary, trained binary, first binary, seconds binary, second binary, tokens binary, text binary"
-_SUMS = "chunk bigint, texts binary, known binary, logs binary, words binary, counts binary"
-
-
-def _blocks(parts: int, pairs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Group the tokens of ``row_key``, ``text`` and ``trained`` rows by their first word; without ``pairs``, by the word itself."""
-    names = [field.split()[0] for field in _BLOCK.split(", ")]
-
-    def block(chunk: int, keys: list, trained: list, first: list, second: list, text: list) -> pa.RecordBatch:
-        keys, trained = np.array(keys, np.int64), np.array(trained, np.uint8)
-        first, text = np.concatenate(first), np.concatenate(text)
-        second = np.concatenate(second) if pairs else np.zeros(len(first), np.uint64)
-        part = (first % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((second, first, part)) if pairs else np.lexsort((first, part))
-        first, second, text, part = first[order], second[order], text[order].astype(np.uint16), part[order]
-        same = mix(first ^ mix(second)) if pairs else first
-        at, tokens = runs(same)
-        heads, seconds = runs(first[at])
-        rows = []
-        for p in np.unique(part):
-            a, b = np.searchsorted(part, [p, p + 1])  # tokens, distinct pairs and distinct first words of this part
-            i, j = np.searchsorted(at, [a, b])
-            k, m = np.searchsorted(heads, [i, j])
-            mine = keys.tobytes() if not rows else None
-            arrays = [first[at[heads[k:m]]], seconds[k:m].astype(np.int32), second[at[i:j]] if pairs else second[:0], tokens[i:j].astype(np.int32), text[a:b]]
-            rows.append((int(p), chunk, mine, trained.tobytes(), *(x.tobytes() for x in arrays)))
-        types = [pa.int32(), pa.int64()] + [pa.binary()] * 7
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, held, n = TaskContext.get().partitionId() << 32, ([], [], [], [], []), 0
-        for batch in batches:
-            for w in words(batch.column("text")):
-                own = slice(w.first, w.first + w.rows)
-                if n and (n + len(w.hashes) > CHUNK_TOKENS or len(held[0]) + w.rows > CHUNK_TEXTS):
-                    yield block(chunk, *held)
-                    chunk, held, n = chunk + 1, ([], [], [], [], []), 0
-                for rows in np.array_split(np.arange(w.rows), w.rows // CHUNK_TEXTS + 1):
-                    tokens = np.insert(w.hashes[w.bounds[rows[0]] : w.bounds[rows[-1] + 1]], w.bounds[rows + 1] - w.bounds[rows[0]], END)
-                    sizes = np.diff(w.bounds[rows[0] : rows[-1] + 2]) + 1
-                    before = np.concatenate([[START], tokens[:-1]])
-                    before[np.cumsum(sizes) - sizes] = START
-                    if len(held[0]) + len(rows) > CHUNK_TEXTS:
-                        yield block(chunk, *held)
-                        chunk, held, n = chunk + 1, ([], [], [], [], []), 0
-                    held[4].append(np.repeat(len(held[0]) + np.arange(len(rows)), sizes))
-                    held[0].extend(batch.column("row_key")[own].to_pylist()[rows[0] : rows[-1] + 1])
-                    held[1].extend(batch.column("trained")[own].to_pylist()[rows[0] : rows[-1] + 1])
-                    held[2].append(before if pairs else tokens)
-                    held[3].append(tokens)
-                    n += len(tokens)
-        if n:
-            yield block(chunk, *held)
-
-    return run
-
-
-class _Part:
-    """All tokens whose first word one partition owns, with the counts of the trained ones."""
-
-    def __init__(self, table: pa.Table, pairs: bool):
+PART_TOKENS = 1 << 21
+#: From this share of all tokens on, a word's pairs go to several tasks; all tasks get the list of such words.
+FREQUENT = 1e-6
+
+_BLOCK = "part int, keys binary, trained binary, second binary, firsts binary, first binary, tokens binary, text binary"
+_TIMES = [f"times_{r}" for r in range(1, DISCOUNTED + 2)]
+_SUMS = "kind string, key bigint, first bigint, texts bigint, known bigint, base double, logs double, new bigint, unknown bigint, more bigint, below bigint, " + ", ".join(
+    f"{c} bigint" for c in _TIMES
+)
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys and training flags of some texts, and of all their tokens the word before, the word, and the text's place."""
+    held: list[tuple[np.ndarray, ...]] = []
+    tokens = texts = 0
+
+    def joined() -> tuple[np.ndarray, ...]:
+        keys, trained, first, second, sizes = (np.concatenate(x) for x in zip(*held, strict=True))
+        return keys, trained, first, second, np.repeat(np.arange(len(keys)), sizes)
+
+    for batch in batches:
+        keys, trained = batch.column("row_key").to_numpy(), batch.column("trained").to_numpy(zero_copy_only=False)
+        for w in words(batch.column("text")):
+            for a in range(0, w.rows, CHUNK_TEXTS):
+                b = min(a + CHUNK_TEXTS, w.rows)
+                bounds = w.bounds[a : b + 1]
+                second = np.insert(w.hashes[bounds[0] : bounds[-1]], bounds[1:] - bounds[0], END)
+                sizes = np.diff(bounds) + 1
+                first = np.concatenate([[START], second[:-1]])
+                first[np.cumsum(sizes) - sizes] = START
+                if held and (tokens + len(second) > CHUNK_TOKENS or texts + b - a > CHUNK_TEXTS):
+                    yield joined()
+                    held, tokens, texts = [], 0, 0
+                own = slice(w.first + a, w.first + b)
+                held.append((keys[own], trained[own].astype(bool), first, second, sizes))
+                tokens, texts = tokens + len(second), texts + b - a
+    if held:
+        yield joined()
+
+
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``word`` (its hash) with its number of tokens in training texts, ``n``, and in all texts, ``n_all``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, trained, _, second, text in _chunks(batches):
+            found, word = np.unique(second, return_inverse=True)
+            n = [np.bincount(x, minlength=len(found)) for x in (word[trained[text]], word)]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, n)], ["word", "n", "n_all"])
+
+    counts = documents.mapInArrow(count, "word bigint, n bigint, n_all bigint")
+    return stored(counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")), "word-counts")
+
+
+def _places(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is, and whether it is there."""
+    if not len(sorted_values):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
+    return at, sorted_values[at] == wanted
+
+
+def pair_sums(documents: DataFrame, parts: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """The rows of ``kind`` text, history and new that the module's description names.
+
+    ``frequent`` holds the sorted hashes and the training counts of frequent words.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, trained, first, second, text in _chunks(batches):
+            owner = np.where(_places(shared.value[0], second)[1], mix(first ^ mix(second)), second)
+            part = (mix(owner) % np.uint64(parts)).astype(np.int32)
+            order = np.lexsort((first, second, part))
+            first, second, text, part = first[order], second[order], text[order], part[order]
+            starts, sizes = runs(part)
+            rows = []
+            for a, b in zip(starts, starts + sizes, strict=True):
+                found, place = np.unique(text[a:b], return_inverse=True)
+                at, tokens = runs(mix(first[a:b] ^ mix(second[a:b])))
+                heads, firsts = runs(second[a:b][at])
+                arrays = (keys[found], trained[found], second[a:b][at[heads]], firsts.astype(np.int32), first[a:b][at], tokens.astype(np.int32), place.astype(np.uint16))
+                rows.append((int(part[a]), *(x.tobytes() for x in arrays)))
+            types = [pa.int32()] + [pa.binary()] * 7
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], _names(_BLOCK))
+
+    def tally(table: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
-        self.rows = table.select(["chunk", "texts"]).to_pylist()
-        self.trained, self.tokens, self.text = read("trained", np.uint8), read("tokens", np.int32), read("text", np.uint16)
-        first = np.concatenate([np.repeat(a, b) for a, b in zip(read("first", np.uint64), read("seconds", np.int32), strict=True)])
-        second = np.concatenate(read("second", np.uint64))
-        same = mix(first ^ mix(second)) if pairs else first
-        same, at, self.entry = np.unique(same, return_index=True, return_inverse=True)
-        self.first, self.second = first[at], second[at] if pairs else second
-        own = [np.add.reduceat(t[x].astype(np.int64), np.cumsum(n) - n) for t, x, n in zip(self.trained, self.text, self.tokens, strict=True)]
-        self.counts = np.bincount(self.entry, np.concatenate(own), len(same)).astype(np.int64)
-
-    def sums(self, *values: np.ndarray) -> Iterator[tuple]:
-        """For each block, the sums of the entries' values over each text's tokens."""
-        done = 0
-        for row, trained, tokens, text in zip(self.rows, self.trained, self.tokens, self.text, strict=True):
-            entry = np.repeat(self.entry[done : done + len(tokens)], tokens)
-            done += len(tokens)
-            yield row["chunk"], row["texts"], *(np.bincount(text, v[entry], len(trained)).tobytes() for v in values)
-
-
-def _table(rows: list[tuple]) -> pa.Table:
-    names = [field.split()[0] for field in _SUMS.split(", ")]
-    types = [pa.int64()] + [pa.binary()] * 5
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
-
-
-def _count_words(table: pa.Table) -> pa.Table:
-    part = _Part(table, pairs=False)
-    rows = [(*x, None, None) for x in part.sums(part.counts > 0, np.log10(part.counts + 0.1))]
-    seen = part.counts > 0
-    return _table([*rows, (None, None, None, None, part.first[seen].tobytes(), part.counts[seen].tobytes())])
-
-
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What part of a count from 0 to ``DISCOUNTED`` stays, by Good and Turing; half an occurrence goes where they can't tell."""
-    n = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
-    r = np.arange(1, DISCOUNTED + 1)
-    with np.errstate(all="ignore"):
-        beyond = (DISCOUNTED + 1) * n[DISCOUNTED + 1] / n[1]
-        stays = ((r + 1) * n[r + 1] / (r * n[r]) - beyond) / (1 - beyond)
-    stays = np.where((stays > 0) & (stays < 1), stays, (r - 0.5) / r)
-    return np.concatenate([[0.0], stays])
-
-
-def back_off(first: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Log10 probability of each distinct pair, given the probability ``lower`` of its second word alone.
-
-    ``first`` must hold all pairs of its words.
+        keys, places = read("keys", np.int64), read("text", np.uint16)
+        text = np.concatenate([p + np.int64(n) for p, n in zip(places, np.cumsum([0, *map(len, keys)]), strict=False)])
+        keys, trained, tokens = np.concatenate(keys), np.concatenate(read("trained", bool)), np.concatenate(read("tokens", np.int32))
+        first = np.concatenate(read("first", np.uint64))
+        second = np.repeat(np.concatenate(read("second", np.uint64)), np.concatenate(read("firsts", np.int32)))
+
+        _, at, pair = np.unique(mix(first ^ mix(second)), return_index=True, return_inverse=True)
+        first, second, pair = first[at], second[at], np.repeat(pair, tokens)
+        seen = np.bincount(pair[trained[text]], minlength=len(at))
+        found, word = np.unique(second, return_inverse=True)
+        count = np.bincount(word, seen, len(found)).astype(np.int64)
+        place, often = _places(shared.value[0], found)
+        count[often] = shared.value[1][place[often]]
+        count = count[word]  # of each pair's second word
+
+        with np.errstate(divide="ignore"):
+            log_word = np.where(count > 0, np.log10(count), 0)
+            logs = np.where(seen > DISCOUNTED, np.log10(seen - RESERVED), np.where(seen > 0, np.log10(seen), log_word))
+        logs = logs - np.where(second == END, 0, log_word)  # the word is also what the next one follows
+        total = lambda values: np.bincount(text, values[pair], len(keys))
+        texts = {"key": keys, "texts": total(second == END), "known": total(count > 0), "base": total(np.log10(count + 0.1)), "logs": total(logs)}
+        texts |= {"new": total((seen == 0) & (count > 0)), "unknown": total(count == 0)}
+        texts |= {c: total(seen == r) for r, c in enumerate(_TIMES, 1)}
+
+        old = seen > 0
+        before, history = np.unique(first[old], return_inverse=True)
+        total = lambda values: np.bincount(history, values[old], len(before))
+        histories = {"key": before.view(np.int64), "more": total(seen > DISCOUNTED), "below": total(count)}
+        histories |= {c: total(seen == r) for r, c in enumerate(_TIMES, 1)}
+
+        new = np.flatnonzero(seen[pair] == 0)
+        pairs = {"key": keys[text[new]], "first": first[pair[new]].view(np.int64)}
+        return pa.concat_tables([_rows("text", texts), _rows("history", histories), _rows("new", pairs)])
+
+    return stored(documents.mapInArrow(deal, _BLOCK).groupBy("part").applyInArrow(tally, _SUMS), "pair-sums")
+
+
+def _rows(kind: str, columns: dict[str, np.ndarray]) -> pa.Table:
+    n = len(columns["key"])
+    types = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
+    arrays = {}
+    for field in _SUMS.split(", "):
+        name, of = field.split()
+        arrays[name] = pa.array(columns[name]).cast(types[of]) if name in columns else pa.nulls(n, types[of])
+    return pa.table(arrays | {"kind": pa.array(np.full(n, kind), pa.string())})
+
+
+def discounts(pairs: list[int]) -> list[float]:
+    """What part of each count from 1 to ``DISCOUNTED`` stays, by Good and Turing; half an occurrence goes where they can't tell.
+
+    ``pairs`` says how many different pairs were seen once, twice and so on, up to one time more.
     """
-    kept = counts * np.append(discounts(counts), 1.0)[np.minimum(counts, DISCOUNTED + 1)]
-    _, history = np.unique(first, return_inverse=True)
-    total, mass = np.bincount(history, counts), np.bincount(history, kept)
-    seen_below = np.bincount(history, lower * (counts > 0))
-    total = total + (mass >= total - 1e-9)  # frequent pairs aren't discounted; some room must be left for others
-    weight = (1 - mass / total) / np.maximum(1 - seen_below, 1e-12)
-    with np.errstate(divide="ignore"):
-        return np.where(counts > 0, np.log10(kept / total[history]), np.log10(weight[history] * lower))
-
-
-class _Common:
-    """The probability of single words."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, tokens: int, types: int, once: int):
-        order = np.argsort(hashes)
-        unseen = min(max(once, 1) / max(tokens, 1), 0.5) if tokens else 1.0
-        self.hashes, self.shares = hashes[order], (1 - unseen) * counts[order] / max(tokens, 1)
-        self.rest = (1 - self.shares.sum()) / (types - len(hashes) + 1)
-
-    def __call__(self, found: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(found), self.rest)
-        at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == found, self.shares[at], self.rest)
-
-
-def _by_text(sums: DataFrame) -> DataFrame:
-    """Add up what the partitions say about each text."""
-
-    def add(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(next(x.as_py() for x in table.column("texts") if x.is_valid), np.int64)
-        total = [np.sum([np.frombuffer(x.as_py()) for x in table.column(c)], axis=0) for c in ("known", "logs")]
-        return pa.table([pa.array(keys), pa.array(total[0]), pa.array(total[1])], names=["row_key", "known", "logs"])
-
-    each = sums.filter("chunk is not null").groupBy("chunk").applyInArrow(add, "row_key bigint, known double, logs double")
-    return each.groupBy("row_key").agg(F.first("known").alias("known"), F.first("logs").alias("logs"))
+    n, r = np.array(pairs, float), np.arange(1, DISCOUNTED + 1)
+    with np.errstate(all="ignore"):
+        beyond = (DISCOUNTED + 1) * n[DISCOUNTED] / n[0]
+        stays = ((r + 1) * n[1:] / (r * n[:-1]) - beyond) / (1 - beyond)
+    return np.where((stays > 0) & (stays < 1), stays, (r - 0.5) / r).tolist()
 
 
 def scored(documents: DataFrame) -> DataFrame:
-    """``row_key`` with ``n_known``, ``base_score`` and ``score`` for rows of ``row_key``, ``text`` and ``trained``; also the model's ``train_tokens``."""
-    spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    single = stored(documents.mapInArrow(_blocks(parts, False), _BLOCK).groupBy("part").applyInArrow(_count_words, _SUMS), "word-counts")
-
-    def common(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for hashes, counts in zip(batch.column("words"), batch.column("counts"), strict=True):
-                hashes, counts = np.frombuffer(hashes.as_py(), np.int64), np.frombuffer(counts.as_py(), np.int64)
-                often = counts >= least
-                numbers = [counts.sum(), len(counts), (counts == 1).sum()]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[often]), pa.array(counts[often])] if least else [pa.array([int(x)]) for x in numbers], names[: 2 if least else 3])
-
-    names = ["a", "b", "c"]
-    tables = single.filter("words is not null").select("words", "counts")
-    total = tables.mapInArrow(lambda x: common(x, 0), "a bigint, b bigint, c bigint").agg(F.sum("a"), F.sum("b"), F.sum("c")).first()
-    tokens, types, once = (x or 0 for x in total)
-    often = tables.mapInArrow(lambda x: common(x, max(COMMON * tokens, 0.5)), "a bigint, b bigint").toArrow()
-    lower = spark.sparkContext.broadcast(_Common(often.column(0).to_numpy().view(np.uint64), often.column(1).to_numpy(), tokens, types, once))
-
-    def score_pairs(table: pa.Table) -> pa.Table:
-        part = _Part(table, pairs=True)
-        value = back_off(part.first, part.counts, lower.value(part.second))
-        return _table([(*x, None, None) for x in part.sums(part.counts > 0, value)])
-
-    double = documents.mapInArrow(_blocks(parts, True), _BLOCK).groupBy("part").applyInArrow(score_pairs, _SUMS)
-    base = _by_text(single).select("row_key", F.col("known").cast("bigint").alias("n_known"), F.col("logs").alias("base"))
-    both = base.join(_by_text(double).select("row_key", F.col("logs").alias("score")), "row_key")
-    return both.withColumns({"train_tokens": F.lit(tokens).cast("bigint"), "_mass": F.lit(float(np.log10(tokens + 0.1 * (types + 1))))})
+    """``row_key`` with ``n_known``, ``base`` (with ``mass`` for each token less, the score by single words) and ``score`` for rows of ``row_key``, ``text`` and ``trained``; also the model's ``train_tokens``."""
+    counts = word_counts(documents)
+    sums = counts.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.sum("n_all"), F.max(F.when(F.col("word") == int(END), F.col("n"))))
+    tokens, types, once, everything, texts = (x or 0 for x in sums.first())
+    often = counts.where(F.col("n_all") >= max(FREQUENT * everything, PART_TOKENS // 16)).select("word", "n").toArrow()
+    hashes, n = often.column(0).to_numpy().view(np.uint64), often.column(1).to_numpy()
+    order = np.argsort(hashes)
+    found = pair_sums(documents, everything // PART_TOKENS + 1, (hashes[order], n[order]))
+
+    histories = found.where("kind = 'history'")
+    stays = discounts([x or 0 for x in histories.agg(*[F.sum(c) for c in _TIMES]).first()])
+    unknown = min(max(once, 1) / tokens, 0.5) if tokens else 1.0
+    share = (1 - unknown) / max(tokens, 1)
+    total = lambda terms: reduce(add, terms)
+    freed = total(F.sum(c) * (r * (1 - d)) for r, (c, d) in enumerate(zip(_TIMES, stays, strict=False), 1)) + F.sum("more") * RESERVED
+    weights = histories.groupBy(F.col("key").alias("first")).agg(F.log10(freed / (1 - F.sum("below") * share)).alias("weight"))
+    new = found.where("kind = 'new'").select("key", "first").join(weights, "first").select("key", F.col("weight").alias("logs"))
+
+    rows = found.where("kind = 'text'").unionByName(new, allowMissingColumns=True)
+    each = rows.groupBy(F.col("key").alias("row_key")).agg(*[F.sum(c).alias(c) for c in ("texts", "known", "base", "logs", "new", "unknown", *_TIMES)])
+    log = lambda x: F.lit(float(np.log10(x)))
+    seen: Column = total(F.col(c) * log(d) for c, d in zip(_TIMES, stays, strict=False))
+    score = F.col("logs") + seen + F.col("new") * log(share or 1) + F.col("unknown") * log(unknown)
+    return each.select(
+        "row_key",
+        (F.col("known") / F.col("texts")).cast("bigint").alias("n_known"),
+        F.lit(tokens).cast("bigint").alias("train_tokens"),
+        (F.col("base") / F.col("texts")).alias("base"),
+        log(tokens + 0.1 * (types + 1)).alias("mass"),
+        (score / F.col("texts") - log(max(texts, 1))).alias("score"),
+    )
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,5 +234,5 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+"), lambda word: word != "")) + 1
     rows = documents.select("doc_id", "row_key", out.alias("held_out"), size.cast("bigint").alias("n_tokens"))
     return rows.join(scores, "row_key").select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", (F.col("base") - F.col("n_tokens") * F.col("_mass")).alias("base_score"), "score"
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", (F.col("base") - F.col("n_tokens") * F.col("mass")).alias("base_score"), "score"
     )
