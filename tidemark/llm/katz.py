@@ -43,6 +43,7 @@ DISCOUNTED = 5
 RESERVED = 0.1
 CHUNK_TOKENS, CHUNK_TEXTS = 1 << 22, (1 << 16) - 1
 PART_TOKENS = 1 << 21
+BATCH_ROWS = 1 << 14
 #: From this share of all tokens on, a word's pairs go to several tasks; all tasks get the list of such words.
 FREQUENT = 1e-6
 
@@ -64,7 +65,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
 
     def joined() -> tuple[np.ndarray, ...]:
         keys, trained, first, second, sizes = (np.concatenate(x) for x in zip(*held, strict=True))
-        return keys, trained, first, second, np.repeat(np.arange(len(keys)), sizes)
+        held.clear()  # before the caller works on the copies
+        return keys, trained, first, second, np.repeat(np.arange(len(keys), dtype=np.uint16), sizes)
 
     for batch in batches:
         keys, trained = batch.column("row_key").to_numpy(), batch.column("trained").to_numpy(zero_copy_only=False)
@@ -78,7 +80,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
                 first[np.cumsum(sizes) - sizes] = START
                 if held and (tokens + len(second) > CHUNK_TOKENS or texts + b - a > CHUNK_TEXTS):
                     yield joined()
-                    held, tokens, texts = [], 0, 0
+                    tokens = texts = 0
                 own = slice(w.first + a, w.first + b)
                 held.append((keys[own], trained[own].astype(bool), first, second, sizes))
                 tokens, texts = tokens + len(second), texts + b - a
@@ -116,18 +118,22 @@ def pair_sums(documents: DataFrame, parts: int, frequent: tuple[np.ndarray, np.n
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, trained, first, second, text in _chunks(batches):
-            owner = np.where(_places(shared.value[0], second)[1], mix(first ^ mix(second)), second)
-            part = (mix(owner) % np.uint64(parts)).astype(np.int32)
-            order = np.lexsort((first, second, part))
-            first, second, text, part = first[order], second[order], text[order], part[order]
-            starts, sizes = runs(part)
+            owner, often = second.copy(), _places(shared.value[0], second)[1]
+            owner[often] = mix(first[often] ^ mix(second[often]))
+            part = (mix(owner) % np.uint64(parts)).astype(np.uint32)
+            del owner, often
+            by_part = np.argsort(part, kind="stable")
+            starts, sizes = runs(part[by_part])
             rows = []
             for a, b in zip(starts, starts + sizes, strict=True):
-                found, place = np.unique(text[a:b], return_inverse=True)
-                at, tokens = runs(mix(first[a:b] ^ mix(second[a:b])))
-                heads, firsts = runs(second[a:b][at])
-                arrays = (keys[found], trained[found], second[a:b][at[heads]], firsts.astype(np.int32), first[a:b][at], tokens.astype(np.int32), place.astype(np.uint16))
-                rows.append((int(part[a]), *(x.tobytes() for x in arrays)))
+                own = by_part[a:b]
+                own = own[np.lexsort((first[own], second[own]))]
+                found, place = np.unique(text[own], return_inverse=True)
+                before, word = first[own], second[own]
+                at, tokens = runs(mix(before ^ mix(word)))
+                heads, firsts = runs(word[at])
+                arrays = (keys[found], trained[found], word[at[heads]], firsts.astype(np.int32), before[at], tokens.astype(np.int32), place.astype(np.uint16))
+                rows.append((int(part[own[0]]), *(x.tobytes() for x in arrays)))
             types = [pa.int32()] + [pa.binary()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], _names(_BLOCK))
 
@@ -165,7 +171,8 @@ def pair_sums(documents: DataFrame, parts: int, frequent: tuple[np.ndarray, np.n
 
         new = np.flatnonzero(seen[pair] == 0)
         pairs = {"key": keys[text[new]], "first": first[pair[new]].view(np.int64)}
-        return pa.concat_tables([_rows("text", texts), _rows("history", histories), _rows("new", pairs)])
+        rows = pa.concat_tables([_rows("text", texts), _rows("history", histories), _rows("new", pairs)])
+        return pa.Table.from_batches(rows.to_batches(max_chunksize=BATCH_ROWS), rows.schema)
 
     return stored(documents.mapInArrow(deal, _BLOCK).groupBy("part").applyInArrow(tally, _SUMS), "pair-sums")
 
@@ -173,10 +180,10 @@ def pair_sums(documents: DataFrame, parts: int, frequent: tuple[np.ndarray, np.n
 def _rows(kind: str, columns: dict[str, np.ndarray]) -> pa.Table:
     n = len(columns["key"])
     types = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
-    arrays = {}
+    nulls, arrays = {name: pa.nulls(n, of) for name, of in types.items()}, {}
     for field in _SUMS.split(", "):
         name, of = field.split()
-        arrays[name] = pa.array(columns[name]).cast(types[of]) if name in columns else pa.nulls(n, types[of])
+        arrays[name] = pa.array(columns[name]).cast(types[of]) if name in columns else nulls[of]
     return pa.table(arrays | {"kind": pa.array(np.full(n, kind), pa.string())})
 
 
