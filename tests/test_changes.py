@@ -88,3 +88,35 @@ def test_contract_timestamps(spark):
         (None, "not_a_time"),
         (None, "not_a_time"),
     ]
+
+
+def test_lookup_counts_rows_of_each_requested_key(spark):
+    table = spark.createDataFrame([_row("one", 1.5), _row("two", 1.0), _row("two", 2.0), _row("unset", None), _row(None, 3.0)], ROW_SCHEMA)
+    keys = spark.createDataFrame([(k,) for k in ("one", "one", "two", "unset", "none", "", None)], "signal_id string")
+    out = C.key_lookup(table, keys, SPEC).collect()
+    assert sorted((r.signal_id, r.match_count, r.current_value) for r in out) == [("", 0, None), ("none", 0, None), ("one", 1, 1.5), ("two", 2, None), ("unset", 1, None)]
+
+
+def test_receipts_are_promised_for_publishable_changes_with_an_id(spark):
+    rows = [change_row(), change_row(), change_row("update_preimage"), change_row("update_postimage", version=7400), change_row("delete", version=7500)]
+    rows += [change_row(key="a b"), change_row(key=None), change_row(version=None), change_row(version=-1)]
+    feed = spark.createDataFrame(rows, CHANGE_SCHEMA)
+    first = ("tram88.axle_load", 7310, "2026-03-11T07:05:09.000Z", "insert", "vehicle_signals-tram88.axle_load-v7310-insert")
+    last = ("tram88.axle_load", 7400, "2026-03-11T07:05:09.000Z", "update_postimage", "vehicle_signals-tram88.axle_load-v7400-update_postimage")
+    assert sorted(map(tuple, C.write_receipts(feed, SPEC).collect())) == [first, last]
+    assert list(map(tuple, C.write_receipts(feed, SPEC, latest_only=True).collect())) == [last]
+
+
+def test_every_violated_constraint_of_a_row_is_listed(spark):
+    rows = [_row("fine", 1.0), _row("a/b", None), (None, None, "speed", 1.0, None, T0), _row("", 1.0)]
+    out = {r.signal_id: r.violations for r in C.row_constraints(spark.createDataFrame(rows, ROW_SCHEMA), SPEC).collect()}
+    assert out == {"a/b": ["key_pattern", "null_signal_value"], None: ["null_event_timestamp", "null_signal_id", "null_vehicle_id"], "": ["key_pattern"]}
+
+
+def test_invalid_keys_are_judged_before_repeated_ones(spark):
+    states = {"fine": ["a", "b"], "repeated": ["a", "a", "b"], "both": ["a", "a", "", None, None]}
+    rows = spark.createDataFrame([(state, *_row(key, 1.0)) for state, keys in states.items() for key in keys], f"state string, {ROW_SCHEMA}")
+    out = {r.state: tuple(r)[1:] for r in C.key_integrity(rows, SPEC, "state").collect()}
+    assert out == {"fine": (2, 0, 2, "ok"), "repeated": (3, 0, 2, "duplicate_keys"), "both": (5, 3, 2, "invalid_keys")}
+    named = {(r.state, r.signal_id): (r.problem, r.occurrences) for r in C.duplicate_keys(rows, SPEC, "state").collect()}
+    assert named == {("repeated", "a"): ("repeated", 2), ("both", "a"): ("repeated", 2), ("both", ""): ("empty", 1), ("both", None): ("null", 2)}
