@@ -94,15 +94,19 @@ def audit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return receive.audit_paths(receive.classify_receipt(read_deliveries(spark, data_dir), SPEC))
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    receipt = materialize(receive.classify_receipt(read_deliveries(spark, data_dir), SPEC))
-    store = read_table(spark, data_dir, "audit_records").select("audit_path")
-    return receive.classify_duplicates(receipt, store)
-
-
 def duplicate_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Created-or-duplicate flag of every valid delivery, by audit path and order."""
-    return receive.duplicate_flags(_classified(spark, data_dir))
+    receipt = materialize(receive.classify_receipt(read_deliveries(spark, data_dir), SPEC).drop("body", "partition_context", "_e"))
+    return receive.duplicate_flags(receive.classify_duplicates(receipt, read_table(spark, data_dir, "audit_records").select("audit_path")))
+
+
+def _receive_run(spark: SparkSession, data_dir: str, capture_id: str | None, name: str):
+    run = new_run_dir(spark, name)
+    capture_id = capture_id or f"capture-{run.rsplit('-', 1)[-1]}"
+    folders = ReceiverFolders.under(run)
+    base = read_table(spark, data_dir, "audit_records")
+    received = process_deliveries(read_deliveries(spark, data_dir), SPEC, folders, capture_id, base)
+    return received, folders
 
 
 def audit_capture(spark: SparkSession, data_dir: str, capture_id: str | None = None) -> DataFrame:
@@ -111,25 +115,12 @@ def audit_capture(spark: SparkSession, data_dir: str, capture_id: str | None = N
     Writes into a fresh audit folder of this run, partitioned by commit day,
     with the existing ``audit_records`` table as the store already holding paths.
     """
-    run = new_run_dir(spark, "audit-capture")
-    capture_id = capture_id or f"capture-{run.rsplit('-', 1)[-1]}"
-    folders = ReceiverFolders.under(run)
-    received = materialize(_classified(spark, data_dir))
-    write_capture(receive.new_audit_records(received, capture_id), folders.audit)
+    _, folders = _receive_run(spark, data_dir, capture_id, "audit-capture")
     return read_store(spark, folders.audit, AUDIT_RECORDS).select(
         "audit_path", "event_id", "commit_date", "body", "capture_id"
     )
 
 
-def _receive_run(spark: SparkSession, data_dir: str, capture_id: str | None, name: str):
-    run = new_run_dir(spark, name)
-    capture_id = capture_id or f"capture-{run.rsplit('-', 1)[-1]}"
-    folders = ReceiverFolders.under(run)
-    base = read_table(spark, data_dir, "audit_records")
-    received = process_deliveries(read_deliveries(spark, data_dir), SPEC, folders, capture_id, base)
-    return received, folders
-
-
 def receive_deliveries_batch(spark: SparkSession, data_dir: str, capture_id: str | None = None) -> DataFrame:
     """Resolve, validate, capture once and report every consumed delivery.
 

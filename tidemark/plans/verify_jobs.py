@@ -152,7 +152,7 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _received(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(receive.classify_receipt(read_deliveries(spark, data_dir), SPEC))
+    return materialize(receive.classify_receipt(read_deliveries(spark, data_dir), SPEC).drop("body", "partition_context", "_e"))
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
