@@ -2,9 +2,10 @@
 
 import hashlib
 import re
+import zlib
 from collections import defaultdict
 
-from tidemark.llm import exact_copies, secrets, url_rules
+from tidemark.llm import exact_copies, katz, secrets, url_rules
 
 KEY = "AKIA" + "Q7" * 8
 TEXTS = [
@@ -65,3 +66,12 @@ def test_copy_groups_match_a_plain_grouping(spark, tmp_path):
     out = exact_copies.copy_groups(spark, str(tmp_path)).collect()
     assert len(out) == len(texts)
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in out} == expected
+
+
+def test_an_empty_table_and_one_without_training_text_have_scores(spark, tmp_path):
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 10 == 0)
+    for name, rows in (("empty", []), ("unlearnt", [(held, "a b")])):
+        spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    assert katz.document_scores(spark, f"{tmp_path}/empty").collect() == []
+    (row,) = katz.document_scores(spark, f"{tmp_path}/unlearnt").collect()
+    assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens, row.score) == (True, 3, 0, 0, 0)
