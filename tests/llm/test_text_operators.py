@@ -242,6 +242,43 @@ def test_copies_that_are_like_only_their_original_form_one_group(spark):
     assert {got[i] for i in like} == {min(like)}
 
 
+def test_blocks_have_the_similarities_of_single_pairs():
+    rng, base = random.Random(3), _prose(900, 300).split()
+    texts = [" ".join(base[: rng.randrange(100, 300)] + _prose(i, 20).split()) for i in range(40)] + ["", None, "one", "la la " * 3000, "la la " * 2900]
+    outside = np.arange(len(texts)) % 3 == 0
+    bags = list(near_copies._bags(pa.array(texts), (np.zeros(0, np.uint64), np.zeros(0))))
+    got = near_copies._similarities(pa.array(texts), outside, (np.zeros(0, np.uint64), np.zeros(0)))
+    want = [[near_copies.similarity(bags[i], bags[j]) for j in np.flatnonzero(~outside)] for i in np.flatnonzero(outside)]
+    assert got == pytest.approx(np.array(want)) and (got >= 0.8).any()
+
+
+def test_links_join_the_rows_and_columns_that_they_lead_to():
+    linked = np.array([[0, 1, 1, 0, 0], [0, 0, 1, 1, 0], [0, 0, 0, 0, 0]], bool)
+    row, column = near_copies._joined(linked)
+    assert list(row) == [1, 1, -1] and list(column) == [0, 1, 1, 1, 4]
+    for shape in ((3, 0), (0, 3)):
+        row, column = near_copies._joined(np.zeros(shape, bool))
+        assert list(row) == [-1] * shape[0] and list(column) == list(range(shape[1]))
+
+
+def test_groups_in_a_crowded_band_are_those_of_all_pairs(spark):
+    rng, passage = random.Random(21), _prose(700, 300).split()
+    texts = []
+    for i in range(700):  # pairs by chance a little more or a little less alike than near copies
+        own = passage + [f"own{i}x{k}" for k in range(rng.randrange(4, 16))]
+        texts.append(" ".join(own))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bags = list(near_copies._bags(pa.array(texts), near_copies.frequent_shingles(documents)))
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_copies.similarity(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 20 < len(set(group)) < 680
+    assert {r.doc_id: r.class_id for r in near_copies.grouped(documents).collect()} == dict(enumerate(group))
+
+
 def test_only_frequent_shingles_leave_the_executors(spark, monkeypatch):
     texts = [_prose(i, 50) + (" one two three four five" if i % 10 == 0 else "") for i in range(300)]
     documents = spark.createDataFrame([(x,) for x in texts], "text string").repartition(20)

@@ -13,12 +13,13 @@ whatever the corpus.  A first pass counts shingles by a few bits of their hash,
 table of fixed size; those in slots that aren't frequent can't be so themselves, and
 Spark counts the others one by one.
 
-Equal texts are reduced to one beforehand.  Two members of a band are compared
-unless links already join them or too few of their samples agree for near copies.
-To join most of them early, members first meet their neighbour in the order of all
-samples and the band's centre, the member that shares its bands with most documents:
-the original, where the others are edits of it.  Where groups remain apart, several
-centres follow, and then all pairs across groups, in blocks of bounded size.
+Equal texts are reduced to one beforehand.  Members of a band first meet their
+neighbour in the order of all samples and the band's centre, the member that shares
+its bands with most documents: the original, where the others are edits of it.  That
+joins most of them.  In bands where groups remain apart, every member outside the
+largest group is then compared with all members, in blocks of bounded size: products
+of matrices give the exact similarities of a whole block, of which only the links that
+join groups leave the task.
 
 Null and empty texts are copies of each other; texts of fewer than five words
 are a single shingle.
@@ -30,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,10 +43,10 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 SIMILAR = 0.8
 FREQUENT = 0.01
-#: Of 32 samples; one in a million pairs with a similarity of 0.8 has fewer.
+#: Of 32 samples.  Pairs with fewer wait for the comparison in blocks.
 LEAST_AGREEING = 14
-CENTRES = (1, 8)
-BLOCK = 500
+#: Documents and words in one side of a block.
+BLOCK, BLOCK_WORDS = 500, 1 << 20
 _TABLE_BITS = 16
 _SLOT_BITS, _PIECE_BITS = 18, 10
 
@@ -156,7 +158,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     at = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
     shared = b[0][at] == a[0]
     low = np.minimum(a[1][shared], b[1][at[shared]]).sum()
-    return float(low / (a[1].sum() + b[1].sum() - low))
+    return round(float(low / (a[1].sum() + b[1].sum() - low)), 9)
 
 
 def _bags(texts: pa.Array, frequent: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -210,26 +212,104 @@ def _near(pairs: DataFrame, documents: DataFrame, frequent: Broadcast) -> DataFr
     return map_columns(both, ["a", "b"], {"similarity": "double"}, compare).filter(F.col("similarity") >= SIMILAR).select("a", "b")
 
 
-def _central_pairs(member: DataFrame, centres: int) -> DataFrame:
-    """Each member with its neighbour and with the most central member of each of ``centres`` shares of the band."""
-    other = F.struct("doc_id", "class_id", "samples")
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(centres)).alias("share")
-    centre = member.groupBy("band", share).agg(F.max(F.struct("shared", F.xxhash64("doc_id").alias("tie"), other.alias("other"))).alias("centre"))
+def _central_pairs(member: DataFrame) -> DataFrame:
+    """Each member with its neighbour and with the most central member of its band."""
+    other = F.struct("doc_id", "samples")
+    centre = member.groupBy("band").agg(F.max(F.struct("shared", F.xxhash64("doc_id").alias("tie"), other.alias("other"))).alias("centre"))
     part = F.pmod(F.shiftrightunsigned(F.col("samples")[0], 48), F.lit(256))  # neighbours share their first samples
     beside = F.lag(other).over(Window.partitionBy("band", part).orderBy("samples", "doc_id"))
-    own = ["doc_id", "class_id", "samples"]
-    pairs = member.join(centre.select("band", "centre.other"), "band").select(*own, "other")
-    return pairs.unionByName(member.select(*own, beside.alias("other")))
+    pairs = member.join(centre.select("band", "centre.other"), "band").select("doc_id", "samples", "other")
+    pairs = pairs.unionByName(member.select("doc_id", "samples", beside.alias("other")))
+    pairs = pairs.filter((F.col("doc_id") != F.col("other.doc_id")) & _agree("samples", "other.samples"))
+    return pairs.select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct()
 
 
-def _all_pairs(member: DataFrame) -> DataFrame:
-    """All pairs of each band, dealt so that a member meets at most some ``BLOCK`` others in one place."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    left = member.select("band", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"), "doc_id", "class_id", "samples")
-    right = member.select("band", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.struct("doc_id", "class_id", "samples").alias("other"))
-    apart = (F.col("class_id") > F.col("other.class_id")) & _agree("samples", "other.samples")
-    right = right.withColumnsRenamed({"band": "other_band", "block": "other_block"})
-    return left.join(right, (F.col("band") == F.col("other_band")) & (F.col("block") == F.col("other_block")) & apart)
+def _blocks(member: DataFrame) -> DataFrame:
+    """Members of bands that hold several groups, dealt so that each one outside a band's largest group meets all others.
+
+    In the block ``band``, ``i``, ``j``, those with ``outside`` are to be compared with those without.
+    """
+    who = F.xxhash64("doc_id")
+    groups = member.groupBy("band", "class_id").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.bit_xor(who).alias("all")
+    )
+    bands = groups.groupBy("band").agg(
+        F.max(F.struct("n", "size", "class_id")).alias("main"),
+        F.struct(F.sum("n").alias("n"), F.sum("size").alias("size"), F.min("least"), F.max("most"), F.bit_xor("all")).alias("members"),
+    )
+    bands = bands.filter("main.n < members.n").groupBy("members").agg(F.max(F.struct("band", "main")).alias("one"))  # the same members meet once
+    parts = lambda n, size: F.ceil(F.greatest(n / BLOCK, size / BLOCK_WORDS)).cast("int")
+    rows, columns = parts(F.col("members.n") - F.col("one.main.n"), F.col("members.size") - F.col("one.main.size")), parts(F.col("members.n"), F.col("members.size"))
+    bands = bands.select("one.band", F.col("one.main.class_id").alias("main"), F.greatest(rows, F.lit(1)).alias("rows"), F.greatest(columns, F.lit(1)).alias("columns"))
+    member = member.join(bands, "band")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = lambda n: F.pmod(who, F.col(n)).cast("int")
+    outside = member.filter("class_id <> main").select("band", dealt("rows").alias("i"), every("columns").alias("j"), F.lit(True).alias("outside"), "doc_id")
+    return outside.unionByName(member.select("band", every("rows").alias("i"), dealt("columns").alias("j"), F.lit(False).alias("outside"), "doc_id"))
+
+
+def _similarities(texts: pa.Array, outside: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Weighted Jaccard similarity of each text in ``outside`` to each of the others.
+
+    The n-th occurrence of a shingle is an element of its own, so what two bags share is a product of 0-1 vectors.
+    """
+    rows, elements, rarities = [], [], []
+    for w in words(texts):
+        row, found, counts = shingles(w)
+        rarity = weights(found, np.ones(len(found)), frequent)
+        each = np.repeat(np.arange(len(found)), counts)
+        nth = np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
+        rows.append(w.first + row[each])
+        elements.append(mix(found[each] + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+        rarities.append(rarity[each])
+    row, rarity = np.concatenate(rows), np.concatenate(rarities)
+    total = np.bincount(row, rarity, len(texts))
+    _, element = np.unique(np.concatenate(elements), return_inverse=True)
+    side = outside[row]
+    both = (np.bincount(element[side], minlength=element.max() + 1) > 0) & (np.bincount(element[~side], minlength=element.max() + 1) > 0)
+    keep = both[element]
+    row, rarity, side, element = row[keep], rarity[keep], side[keep], (np.cumsum(both) - 1)[element[keep]]
+    order = np.argsort(element, kind="stable")
+    row, rarity, side, element = row[order], rarity[order], side[order], element[order]
+
+    place = np.where(outside, np.cumsum(outside), np.cumsum(~outside)) - 1
+    shared, width = np.zeros((outside.sum(), (~outside).sum())), 4096
+    for first in range(0, int(both.sum()), width):
+        at = slice(*np.searchsorted(element, [first, first + width]))
+        a, b = np.zeros((shared.shape[0], width)), np.zeros((shared.shape[1], width))
+        one = side[at]
+        a[place[row[at][one]], element[at][one] - first] = rarity[at][one]
+        b[place[row[at][~one]], element[at][~one] - first] = 1
+        shared += a @ b.T
+    return np.round(shared / (total[outside][:, None] + total[~outside] - shared), 9)
+
+
+def _joined(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row and column of a table of links, the first column that links lead to; rows without links have none (-1)."""
+    none = linked.shape[1]
+    column = np.arange(none)
+    while True:
+        row = np.where(linked, column, none).min(axis=1, initial=none)
+        new = np.minimum(column, np.where(linked, row[:, None], none).min(axis=0, initial=none))
+        if (new == column).all():
+            return np.where(row < none, row, -1), column
+        column = new
+
+
+def _near_in_blocks(blocks: DataFrame, documents: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Pairs ``a``, ``b`` that join all documents which near copies within a block join."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, outside = block.column("doc_id").combine_chunks(), block.column("outside").to_numpy()
+        row, column = _joined(_similarities(block.column("text"), outside, frequent.value) >= SIMILAR)
+        own, others = np.flatnonzero(outside), np.flatnonzero(~outside)
+        a, b = np.concatenate([own[row >= 0], others]), others[np.concatenate([row[row >= 0], column])]
+        pairs = pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
+        return pairs.filter(pc.not_equal(pairs["a"], pairs["b"]))
+
+    texts = _only(documents, blocks.select("doc_id"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return blocks.join(texts, "doc_id").groupBy("band", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
 def classes(documents: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -238,7 +318,7 @@ def classes(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
 
     def sign(batch: pa.RecordBatch) -> list[pa.Array]:
-        keys, agreeing = [], []
+        keys, agreeing, sizes = [], [], []
         for w in words(batch.column("text")):
             row, found, counts = shingles(w)
             samples = signatures(np.searchsorted(row, np.arange(w.rows)), found, weights(found, counts, frequent.value))
@@ -247,35 +327,22 @@ def classes(documents: DataFrame, distinct: DataFrame) -> DataFrame:
                 band = mix(band + samples[:, i::ROWS])
             keys += list(band.view(np.int64))
             agreeing += list(np.ascontiguousarray(samples[:, :32].astype(np.uint8)).view(">i8").astype(np.int64))
-        return [pa.array(keys, pa.list_(pa.int64())), pa.array(agreeing, pa.list_(pa.int64()))]
+            sizes += list(np.diff(w.bounds))
+        return [pa.array(keys, pa.list_(pa.int64())), pa.array(agreeing, pa.list_(pa.int64())), pa.array(sizes, pa.int64())]
 
-    signed = stored(map_columns(documents, ["doc_id"], {"bands": "array<bigint>", "samples": "array<bigint>"}, sign), "signatures")
+    signed = map_columns(documents, ["doc_id"], {"bands": "array<bigint>", "samples": "array<bigint>", "size": "bigint"}, sign)
+    signed = stored(signed, "signatures")
     signed = signed.join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    member = stored(signed.select("doc_id", "samples", F.explode("bands").alias("band")), "band-members")
+    member = stored(signed.select("doc_id", "samples", "size", F.explode("bands").alias("band")), "band-members")
     sizes = member.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     member = stored(member.join(sizes, "band"), "shared-bands")
     member = member.drop("n").join(member.groupBy("doc_id").agg(F.sum("n").alias("shared")), "doc_id")
 
-    found = links = compared = None
-    for centres in (*CENTRES, None):
-        if found is None:
-            apart = member.withColumn("class_id", F.col("doc_id"))
-        else:
-            apart = member.join(found, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        bands = apart.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
-        apart = stored(apart.join(bands.filter("least < most").select("band", "n"), "band"), "bands-apart")
-        if found is not None and apart.isEmpty():
-            break
-        pairs = _central_pairs(apart, centres) if centres else _all_pairs(apart)
-        pairs = pairs.filter((F.col("class_id") != F.col("other.class_id")) & _agree("samples", "other.samples"))
-        pairs = pairs.select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct()
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        new = stored(_near(pairs, documents, frequent), "near-pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        links = new if links is None else links.unionByName(new)
-        if found is None or not new.isEmpty():
-            found = components(links)
-    return found
+    links = stored(_near(stored(_central_pairs(member), "pairs"), documents, frequent), "near-pairs")
+    found = components(links)
+    member = member.select("band", "doc_id", "size").join(found, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    more = stored(_near_in_blocks(stored(_blocks(member), "blocks"), documents, frequent), "near-in-blocks")
+    return found if more.isEmpty() else components(links.unionByName(more))
 
 
 def components(edges: DataFrame) -> DataFrame:
