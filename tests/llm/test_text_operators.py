@@ -167,6 +167,25 @@ def test_plan_uses_every_piece_once():
     assert used == histogram
 
 
+def test_plan_fills_sequences_that_longest_first_would_not():
+    histogram = Counter()  # two kinds of full sequence for each i; taking the longest that fits breaks them up
+    for i in range(1, 21):
+        histogram.update({1024 + i: 600})
+        histogram.update({512 + 2 * i: 600})
+        histogram.update({512 + i: 600})
+        histogram.update({512 - 2 * i: 1200})
+    lengths = np.array(sorted(histogram))
+    fillings, times = packing.solve_fillings(lengths, np.array([histogram[int(x)] for x in lengths]), 2048)
+    assert all(sum(int(lengths[k]) * n for k, n in chosen.items()) <= 2048 for chosen in fillings)
+    assert 18000 <= times.sum() + 0.01 and times.sum() < 18000 * 1.001 + 1
+    plan = packing.plan_sequences(histogram)
+    assert sum(n for n, _ in plan) <= 18000 * 1.002
+    used = Counter()
+    for n, chosen in plan:
+        used.update({length: each * n for length, each in chosen.items()})
+    assert used == histogram
+
+
 def test_tokens_match_the_reference_library(spark, folder):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     coder = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})

@@ -5,9 +5,9 @@ sequence are cut.  How to fill sequences depends on nothing but how many pieces
 of each length there are, so the plan is made from that histogram:
 
 1. The configuration linear program (how often to use each way of filling a
-   sequence) is solved by multiplicative weights: lengths that are still badly
-   covered gain weight, and a knapsack over the sequence's capacity finds the
-   most valuable filling.
+   sequence) is solved by column generation: the simplex method prices the
+   lengths, and a knapsack over the sequence's capacity finds fillings worth
+   more than the sequence they take, until the sum is next to the least possible.
 2. The solution is rounded down, and what remains is packed by best fit,
    longest pieces first.
 
@@ -115,56 +115,112 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
-def _fill(values: np.ndarray, lengths: np.ndarray, capacity: int) -> Counter:
-    """The most valuable multiset of ``lengths`` that fits: a knapsack with repetition."""
+def _longest_first(lengths: np.ndarray, left: np.ndarray, capacity: int, whole: bool = True) -> dict[int, int]:
+    """Fill a sequence with the longest pieces that fit, by place in ``lengths``; unless ``whole``, one kind may fill it beyond its number."""
+    chosen, room, end = {}, capacity, len(lengths)
+    while end := np.searchsorted(lengths[:end], room, "right"):
+        there = np.flatnonzero(left[:end])
+        if not len(there):
+            break
+        end = k = int(there[-1])
+        fits = room // int(lengths[k])
+        chosen[k] = n = min(int(left[k]), fits) if whole else fits
+        room -= n * int(lengths[k])
+    return chosen
+
+
+def _most_valuable(values: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[float, list[dict[int, int]]]:
+    """The greatest value that a sequence can hold, and for each length the most valuable filling with it."""
     best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(int(lengths[0]), capacity + 1):
+    for room in range(int(lengths[0]), capacity + 1):  # a knapsack with repetition
         n = np.searchsorted(lengths, room, "right")
         total = best[room - lengths[:n]] + values[:n]
         k = int(np.argmax(total))
-        best[room], last[room] = total[k], k
-    chosen, room = Counter(), capacity
-    while room >= lengths[0]:
-        chosen[int(last[room])] += 1
-        room -= int(lengths[last[room]])
-    return chosen
-
-
-def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, steps: int = 60) -> list[tuple[int, dict[int, int]]]:
+        best[room], last[room] = (total[k], k) if total[k] > best[room - 1] else (best[room - 1], -1)
+    fillings = set()
+    for k in range(len(lengths)):
+        chosen, room = Counter([int(k)]), capacity - int(lengths[k])
+        while room >= lengths[0]:
+            if last[room] >= 0:
+                chosen[int(last[room])] += 1
+            room -= int(lengths[last[room]]) if last[room] >= 0 else 1
+        fillings.add(tuple(sorted(chosen.items())))
+    return float(best[capacity]), [dict(f) for f in sorted(fillings)]
+
+
+def solve_fillings(lengths: np.ndarray, wanted: np.ndarray, capacity: int, tolerance: float = 1e-3) -> tuple[list[dict[int, int]], np.ndarray]:
+    """Fillings and how often to use each, in fractions, so that every length is used as often as ``wanted``.
+
+    The sum is less than one sequence, or than the share ``tolerance``, above the least possible.
+    """
+    size = len(lengths)
+    # Equal numbers would let the simplex method turn in circles.
+    wanted = wanted * (1 + 1e-7 * np.random.default_rng(0).random(size))
+    fillings, open_, left = [], np.ones(size, bool), wanted.copy()
+    while open_.any():  # each filling uses up one length, so together they are a basis
+        chosen = _longest_first(lengths, open_, capacity, whole=False)
+        kinds, each = np.array(list(chosen)), np.array(list(chosen.values()))
+        used_up = int(np.argmin(left[kinds] / each))
+        left[kinds] -= left[kinds[used_up]] / each[used_up] * each
+        open_[kinds[used_up]] = False
+        fillings.append(chosen)
+
+    def matrix(columns: list[dict[int, int]]) -> np.ndarray:
+        out = np.zeros((size, len(columns)))
+        for j, chosen in enumerate(columns):
+            out[list(chosen), j] = list(chosen.values())
+        return out
+
+    bound, steady = float(lengths @ wanted) / capacity, lengths / capacity
+    while True:
+        inverse = np.linalg.inv(matrix(fillings))
+        times, prices = np.maximum(inverse @ wanted, 0), inverse.sum(0)
+        if times.sum() - bound < max(1, tolerance * bound):
+            return fillings, times
+        for share in (0.1, 0.5, 1):  # prices swing much; those near the steady ones find better fillings
+            values = share * np.maximum(prices, 0) + (1 - share) * steady
+            most, better = _most_valuable(values, lengths, capacity)
+            if float(values @ wanted) / most > bound:
+                bound, steady = float(values @ wanted) / most, values / most
+            columns = matrix(better)
+            if (prices @ columns).max() > 1 + 1e-7:
+                break
+        else:
+            return fillings, times
+        while (worth := prices @ columns).max() > 1 + 1e-7:
+            enters = int(np.argmax(worth))
+            kinds = np.flatnonzero(columns[:, enters])
+            change = inverse[:, kinds] @ columns[kinds, enters]
+            ratio = np.full(size, np.inf)
+            np.divide(times, change, out=ratio, where=change > 1e-9)
+            leaves = int(np.argmin(ratio))
+            row, moved = inverse[leaves] / change[leaves], np.flatnonzero(change)
+            times = np.maximum(times - ratio[leaves] * change, 0)
+            times[leaves] = ratio[leaves]
+            prices = prices + (1 - worth[enters]) * row
+            inverse[moved] -= np.outer(change[moved], row)
+            inverse[leaves] = row
+            fillings[leaves] = better[enters]
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:
     """How many sequences to fill in each way, as ``(sequences, {length: pieces in each})``; together they use every piece once."""
     plan = [(histogram[capacity], {capacity: 1})] if histogram.get(capacity) else []
     lengths = np.array(sorted(x for x in histogram if x < capacity and histogram[x]), np.int64)
     if not len(lengths):
         return plan
-    wanted = np.array([histogram[int(x)] for x in lengths])
-    weights, covered, used = np.ones(len(lengths)), np.zeros(len(lengths)), Counter()
-    for _ in range(steps):
-        chosen = _fill(lengths * weights, lengths, capacity)
-        kinds, each = np.array(list(chosen)), np.array(list(chosen.values()))
-        times = float(np.min(wanted[kinds] / each))
-        covered[kinds] += times * each
-        weights[kinds] *= np.exp(-0.5 * times * each / wanted[kinds])
-        used[tuple(sorted(chosen.items()))] += times
-    over = max(1.0, float(np.max(covered / wanted)))
-    left = wanted.copy()
+    left = np.array([histogram[int(x)] for x in lengths])
 
     def take(chosen: dict[int, int], times: int) -> None:
         for k, n in chosen.items():
             left[k] -= n * times
         plan.append((times, {int(lengths[k]): n for k, n in chosen.items()}))
 
-    for chosen, times in used.items():
-        if whole := int(times / over + 1e-9):
-            take(dict(chosen), whole)
+    for chosen, times in zip(*solve_fillings(lengths, left, capacity), strict=True):
+        if whole := min(int(times + 1e-3), *(int(left[k]) // n for k, n in chosen.items())):
+            take(chosen, whole)
     while left.any():
-        chosen, room, end = {}, capacity, len(lengths)
-        while end := np.searchsorted(lengths[:end], room, "right"):
-            there = np.flatnonzero(left[:end])
-            if not len(there):
-                break
-            end = k = int(there[-1])
-            chosen[k] = n = min(int(left[k]), room // int(lengths[k]))
-            room -= n * int(lengths[k])
+        chosen = _longest_first(lengths, left, capacity)
         take(chosen, int(min(left[k] // n for k, n in chosen.items())))
     return plan
 
