@@ -16,7 +16,7 @@ from tidemark.sources.store import append_messages, read_messages, read_store, w
 from tidemark.sources.tables import AUDIT_RECORDS
 from tidemark.spec import vehicle_signals_spec
 from tidemark.streaming import publisher
-from tidemark.streaming.receiver import ReceiverFolders, StoreWriteError, process_deliveries
+from tidemark.streaming.receiver import ReceiverFolders, StoreWriteError, process_deliveries, store_records
 
 SPEC = vehicle_signals_spec()
 
@@ -138,3 +138,25 @@ def test_quarantine_holds_what_the_last_run_refused(spark, tmp_path):
         spark.createDataFrame([delivery(body, offset=i) for i, body in enumerate(bodies)], DELIVERY_SCHEMA).write.parquet(str(data / "deliveries.parquet"))
         held = receiver_jobs.quarantine_rejects(spark, str(data), folder).collect()
         assert sorted((r.offset, bytes(r.body)) for r in held) == [(i, body) for i, body in enumerate(bodies) if body in (b"{", b"[]")]
+
+
+def test_records_are_computed_twice_at_most_however_many_days_are_tried_alone(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(12).selectExpr("id", "date_add(date'2026-03-20', int(id % 6)) AS commit_date", "'c' AS capture_id")
+    records, bad = rows.mapInArrow(count, rows.schema), dt.date(2026, 3, 22)
+
+    def write(part, folder):
+        if bad in {r.commit_date for r in part.select("commit_date").distinct().collect()}:
+            raise OSError("the store is not writable")
+        write_capture(part, folder)
+
+    folder = str(tmp_path / "audit")
+    errors = store_records(records, folder, write)
+    assert list(errors) == [bad] and computed.value == 24
+    assert sorted(r.id for r in spark.read.parquet(folder).collect()) == [i for i in range(12) if i % 6 != 2]
