@@ -118,3 +118,9 @@ def test_validation_plan_parses_once(spark):
     plan = validate.envelope_validate(df, SPEC)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("md5(") <= 3
     assert "Exchange" not in validate.envelope_validate(df, SPEC)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rules_refer_to_members_decoded_once(spark):
+    parsed, envelope = validate.parsed_envelope(SPEC)
+    rules = [parsed, envelope, validate.schema_violations(SPEC), *(broken for _, broken in validate.replay_rules(SPEC))]
+    assert not [rule for rule in rules if "schema_of_variant" in str(rule)]

@@ -19,7 +19,7 @@ from tidemark.functions.times import millis_between, parse_offset_time, utc_day
 from tidemark.operators.ranking import rank_within
 from tidemark.operators.receive import audit_path_expr
 from tidemark.operators.telemetry import prop, typed_processed
-from tidemark.operators.validate import _OBJ, _POBJ, decode_bodies, parsed_envelope
+from tidemark.operators.validate import _OBJ, _POBJ, decode_bodies, decode_members, parsed_envelope
 from tidemark.sources.store import materialize
 from tidemark.spec import CHANGE_TYPE, COMMIT_VERSION, TableSpec
 
@@ -225,7 +225,7 @@ def audit_lookup(audit: DataFrame, event_ids: DataFrame, spec: TableSpec) -> Dat
     ids = event_ids.select("event_id").distinct()
     rows = audit.where(F.col("audit_path").startswith(spec.audit_prefix)).join(ids, "event_id", "left_semi")
     parsed, env = parsed_envelope(spec)
-    d = decode_bodies(rows).select("event_id", "audit_path", "commit_date", "body", env.alias("_e"))
+    d = decode_members(rows, spec).select("event_id", "audit_path", "commit_date", "body", env.alias("_e"))
     return d.select(
         "event_id", "audit_path", "commit_date", "body",
         F.col("_e.primary_key").alias("primary_key"),

@@ -15,7 +15,7 @@ from tidemark.functions.json import to_compact_json
 from tidemark.functions.once import with_computed
 from tidemark.functions.text import first_failure
 from tidemark.operators.receive import classify_receipt
-from tidemark.operators.validate import decode_bodies, parsed_envelope, replay_rules
+from tidemark.operators.validate import decode_members, parsed_envelope, replay_rules
 from tidemark.spec import TableSpec
 
 
@@ -26,7 +26,7 @@ def replay_messages(audit: DataFrame, event_ids: DataFrame, spec: TableSpec) ->
     records = audit.join(ids, "event_id", "left_semi")
     parsed, env = parsed_envelope(spec)
     d = with_computed(
-        decode_bodies(records),
+        decode_members(records, spec),
         {"reason": first_failure(replay_rules(spec)), "_e": env},
         keep=["event_id", "audit_path"],
     )
