@@ -4,12 +4,14 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -132,6 +134,17 @@ def test_word_scores_match_plain_counts(spark, folder, tmp_path, monkeypatch, of
         assert math.isclose(r.score, sum(math.log10(plain(a, b)) for a, b in zip([START, *own], own)), rel_tol=1e-9)
 
 
+def test_counting_words_needs_little_memory_however_many_there_are():
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(0, 1 << 20, 10_000))) for _ in range(400)]
+    batch = pa.record_batch({"row_key": np.arange(400), "trained": np.arange(400) % 2 == 0, "text": texts})
+    tracemalloc.start()
+    tokens = sum(pc.sum(counts["n_all"]).as_py() for counts in katz._count_words(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens == 400 * 10_001 and peak < 120e6
+
+
 def test_packing_is_whole_gapless_and_tight(spark, folder):
     rows = packing.packed_documents(spark, folder).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, starmap
 from operator import add
 
 import numpy as np
@@ -41,9 +42,10 @@ START, END = np.uint64(1), np.uint64(2)
 #: Counts up to this one are discounted by Good and Turing's rule, higher ones by ``RESERVED`` occurrences.
 DISCOUNTED = 5
 RESERVED = 0.1
-CHUNK_TOKENS, CHUNK_TEXTS = 1 << 22, (1 << 16) - 1
+#: A task works on so many tokens at once: fewer while it counts words, more while it deals out pairs, as fewer of these then repeat.
+COUNTED_TOKENS, CHUNK_TOKENS, CHUNK_TEXTS = 1 << 20, 1 << 22, (1 << 16) - 1
 PART_TOKENS = 1 << 21
-BATCH_ROWS = 1 << 14
+BATCH_ROWS, BATCH_TOKENS = 1 << 14, 1 << 18
 #: From this share of all tokens on, a word's pairs go to several tasks; all tasks get the list of such words.
 FREQUENT = 1e-6
 
@@ -58,15 +60,15 @@ def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Keys and training flags of some texts, and of all their tokens the word before, the word, and the text's place."""
+def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys, training flags and sizes of some texts, and all their tokens; ``most`` at once, or those of one slice of texts."""
     held: list[tuple[np.ndarray, ...]] = []
     tokens = texts = 0
 
     def joined() -> tuple[np.ndarray, ...]:
-        keys, trained, first, second, sizes = (np.concatenate(x) for x in zip(*held, strict=True))
-        held.clear()  # before the caller works on the copies
-        return keys, trained, first, second, np.repeat(np.arange(len(keys), dtype=np.uint16), sizes)
+        columns = [list(x) for x in zip(*held, strict=True)]
+        held.clear()
+        return tuple(np.concatenate(columns.pop(0)) for _ in range(4))  # a column's pieces go before the next is copied
 
     for batch in batches:
         keys, trained = batch.column("row_key").to_numpy(), batch.column("trained").to_numpy(zero_copy_only=False)
@@ -75,29 +77,28 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
                 b = min(a + CHUNK_TEXTS, w.rows)
                 bounds = w.bounds[a : b + 1]
                 second = np.insert(w.hashes[bounds[0] : bounds[-1]], bounds[1:] - bounds[0], END)
-                sizes = np.diff(bounds) + 1
-                first = np.concatenate([[START], second[:-1]])
-                first[np.cumsum(sizes) - sizes] = START
-                if held and (tokens + len(second) > CHUNK_TOKENS or texts + b - a > CHUNK_TEXTS):
+                if held and (tokens + len(second) > most or texts + b - a > CHUNK_TEXTS):
                     yield joined()
                     tokens = texts = 0
                 own = slice(w.first + a, w.first + b)
-                held.append((keys[own], trained[own].astype(bool), first, second, sizes))
+                held.append((keys[own], trained[own].astype(bool), np.diff(bounds) + 1, second))
                 tokens, texts = tokens + len(second), texts + b - a
     if held:
         yield joined()
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """``word`` (its hash) with its number of tokens in training texts, ``n``, and in all texts, ``n_all``."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(_: np.ndarray, trained: np.ndarray, sizes: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+        found, word = np.unique(second, return_inverse=True)
+        n = [np.bincount(x, minlength=len(found)) for x in (word[np.repeat(trained, sizes)], word)]
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, n)], ["word", "n", "n_all"])
+
+    return starmap(count, _chunks(batches, COUNTED_TOKENS))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, trained, _, second, text in _chunks(batches):
-            found, word = np.unique(second, return_inverse=True)
-            n = [np.bincount(x, minlength=len(found)) for x in (word[trained[text]], word)]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, n)], ["word", "n", "n_all"])
 
-    counts = documents.mapInArrow(count, "word bigint, n bigint, n_all bigint")
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``word`` (its hash) with its number of tokens in training texts, ``n``, and in all texts, ``n_all``."""
+    counts = documents.mapInArrow(_count_words, "word bigint, n bigint, n_all bigint")
     return stored(counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")), "word-counts")
 
 
@@ -116,37 +117,42 @@ def pair_sums(documents: DataFrame, parts: int, frequent: tuple[np.ndarray, np.n
     """
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, trained, first, second, text in _chunks(batches):
-            owner, often = second.copy(), _places(shared.value[0], second)[1]
-            owner[often] = mix(first[often] ^ mix(second[often]))
-            part = (mix(owner) % np.uint64(parts)).astype(np.uint32)
-            del owner, often
-            by_part = np.argsort(part, kind="stable")
-            starts, sizes = runs(part[by_part])
-            rows = []
-            for a, b in zip(starts, starts + sizes, strict=True):
-                own = by_part[a:b]
-                own = own[np.lexsort((first[own], second[own]))]
-                found, place = np.unique(text[own], return_inverse=True)
-                before, word = first[own], second[own]
-                at, tokens = runs(mix(before ^ mix(word)))
-                heads, firsts = runs(word[at])
-                arrays = (keys[found], trained[found], word[at[heads]], firsts.astype(np.int32), before[at], tokens.astype(np.int32), place.astype(np.uint16))
-                rows.append((int(part[own[0]]), *(x.tobytes() for x in arrays)))
-            types = [pa.int32()] + [pa.binary()] * 7
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], _names(_BLOCK))
+    def deal(keys: np.ndarray, trained: np.ndarray, sizes: np.ndarray, second: np.ndarray) -> Iterator[pa.RecordBatch]:
+        first = np.concatenate([[START], second[:-1]])
+        first[np.cumsum(sizes) - sizes] = START
+        text = np.repeat(np.arange(len(keys), dtype=np.uint16), sizes)
+        owner, often = second.copy(), _places(shared.value[0], second)[1]
+        owner[often] = mix(first[often] ^ mix(second[often]))
+        part = (mix(owner) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+        del owner, often
+        by_part = np.argsort(part, kind="stable")
+        rows, held = [], 0
+        for a, n in zip(*runs(part[by_part]), strict=True):
+            own = by_part[a : a + n]
+            own = own[np.lexsort((first[own], second[own]))]
+            found, place = np.unique(text[own], return_inverse=True)
+            before, word = first[own], second[own]
+            at, tokens = runs(mix(before ^ mix(word)))
+            heads, firsts = runs(word[at])
+            arrays = (keys[found], trained[found], word[at[heads]], firsts.astype(np.int32), before[at], tokens.astype(np.int32), place.astype(np.uint16))
+            rows.append((int(part[own[0]]), *(x.tobytes() for x in arrays)))
+            held += n
+            if held >= BATCH_TOKENS:
+                yield _blocks(rows)
+                rows, held = [], 0
+        if rows:
+            yield _blocks(rows)
 
     def tally(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
+        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
         keys, places = read("keys", np.int64), read("text", np.uint16)
-        text = np.concatenate([p + np.int64(n) for p, n in zip(places, np.cumsum([0, *map(len, keys)]), strict=False)])
+        text = np.concatenate([p + np.int32(n) for p, n in zip(places, np.cumsum([0, *map(len, keys)]), strict=False)])
         keys, trained, tokens = np.concatenate(keys), np.concatenate(read("trained", bool)), np.concatenate(read("tokens", np.int32))
         first = np.concatenate(read("first", np.uint64))
         second = np.repeat(np.concatenate(read("second", np.uint64)), np.concatenate(read("firsts", np.int32)))
 
         _, at, pair = np.unique(mix(first ^ mix(second)), return_index=True, return_inverse=True)
-        first, second, pair = first[at], second[at], np.repeat(pair, tokens)
+        first, second, pair = first[at], second[at], np.repeat(pair.astype(np.int32), tokens)
         seen = np.bincount(pair[trained[text]], minlength=len(at))
         found, word = np.unique(second, return_inverse=True)
         count = np.bincount(word, seen, len(found)).astype(np.int64)
@@ -161,7 +167,7 @@ def pair_sums(documents: DataFrame, parts: int, frequent: tuple[np.ndarray, np.n
         total = lambda values: np.bincount(text, values[pair], len(keys))
         texts = {"key": keys, "texts": total(second == END), "known": total(count > 0), "base": total(np.log10(count + 0.1)), "logs": total(logs)}
         texts |= {"new": total((seen == 0) & (count > 0)), "unknown": total(count == 0)}
-        texts |= {c: total(seen == r) for r, c in enumerate(_TIMES, 1)}
+        texts |= {c: total(seen == r) for r, c in enumerate(_TIMES[:DISCOUNTED], 1)}
 
         old = seen > 0
         before, history = np.unique(first[old], return_inverse=True)
@@ -174,7 +180,13 @@ def pair_sums(documents: DataFrame, parts: int, frequent: tuple[np.ndarray, np.n
         rows = pa.concat_tables([_rows("text", texts), _rows("history", histories), _rows("new", pairs)])
         return pa.Table.from_batches(rows.to_batches(max_chunksize=BATCH_ROWS), rows.schema)
 
-    return stored(documents.mapInArrow(deal, _BLOCK).groupBy("part").applyInArrow(tally, _SUMS), "pair-sums")
+    dealt = documents.mapInArrow(lambda batches: chain.from_iterable(starmap(deal, _chunks(batches, CHUNK_TOKENS))), _BLOCK)
+    return stored(dealt.groupBy("part").applyInArrow(tally, _SUMS), "pair-sums")
+
+
+def _blocks(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int32()] + [pa.binary()] * 7
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], _names(_BLOCK))
 
 
 def _rows(kind: str, columns: dict[str, np.ndarray]) -> pa.Table:
@@ -219,7 +231,7 @@ def scored(documents: DataFrame) -> DataFrame:
     new = found.where("kind = 'new'").select("key", "first").join(weights, "first").select("key", F.col("weight").alias("logs"))
 
     rows = found.where("kind = 'text'").unionByName(new, allowMissingColumns=True)
-    each = rows.groupBy(F.col("key").alias("row_key")).agg(*[F.sum(c).alias(c) for c in ("texts", "known", "base", "logs", "new", "unknown", *_TIMES)])
+    each = rows.groupBy(F.col("key").alias("row_key")).agg(*[F.sum(c).alias(c) for c in ("texts", "known", "base", "logs", "new", "unknown", *_TIMES[:DISCOUNTED])])
     log = lambda x: F.lit(float(np.log10(x)))
     seen: Column = total(F.col(c) * log(d) for c, d in zip(_TIMES, stays, strict=False))
     score = F.col("logs") + seen + F.col("new") * log(share or 1) + F.col("unknown") * log(unknown)
