@@ -210,6 +210,26 @@ def test_tokens_match_the_reference_library(spark, folder):
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_distinct_words_are_merged_once_and_long_ones_quickly(monkeypatch):
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coder = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(8)
+    words = ["".join(rng.choice("thesaingoérß東") for _ in range(n)) for n in [*range(1, 150), 100_000]] + ["z" * 100_000]  # letters at random
+    merged, merge = [], byte_pairs.BytePairs._merge
+    monkeypatch.setattr(byte_pairs.BytePairs, "_merge", lambda self, some: merged.extend(some.to_pylist()) or merge(self, some))
+    ids = byte_pairs.BytePairs(ranks).encode(pa.array(words * 3))
+    assert ids.to_pylist() == [coder.encode_ordinary(word) for word in words] * 3
+    assert 50 < len(merged) == len(set(merged))
+
+
+def test_tokens_of_an_empty_table(spark):
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    empty = spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string")
+    vocabulary = byte_pairs.BytePairs(ranks)
+    assert byte_pairs.encoded(empty.limit(0), vocabulary).collect() == []
+    assert [(r.ids, r.packed, r.decoded) for r in byte_pairs.encoded(empty, vocabulary).collect()] == [([], b"", b"")] * 2
+
+
 def test_fingerprints_estimate_similarity(spark, tmp_path):
     texts = [_prose(i, 300) for i in range(30)]
     spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")

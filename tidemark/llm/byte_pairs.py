@@ -1,36 +1,35 @@
-"""Byte-level BPE: texts to token IDs and back, in Spark expressions only.
+"""Byte-level BPE: texts to token IDs and back.
 
-A text is split into words by the vocabulary's pattern.  Higher-order functions
-then fold the ranked merges over a word's bytes: of all neighbours, the pair with
-the lowest rank merges first.  The ranks are a literal in the plan, an array of
-small maps that a checksum chooses from, so a lookup costs the same for any
-vocabulary.
+Spark splits texts into words by the vocabulary's pattern.  Most of a text is
+words that come again, hence each task merges the distinct words of many texts
+once, all at the same time: a word starts as single bytes, and in every round the
+two neighbours with the lowest rank become one piece, the first ones if several
+are equal.  Rounds go on until no word has neighbours that form a token.  Long
+words are merged by a queue of their neighbours instead, so that their cost doesn't
+grow with the square of the length.
 
-Most of a corpus is few distinct words, hence the ``COMMON_WORDS`` most frequent
-ones are merged once, and their IDs become another literal of bounded size.
-Every other word is merged where it stands; the result doesn't depend on which
-words are common.
-
-Bytes are written as hexadecimal text within expressions.  Null texts count as
-empty and have no tokens.
+Null texts count as empty and have no tokens.  Rows that repeat stay.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
-import zlib
+from collections.abc import Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tidemark.llm.frames import stored
+from pyspark.sql import types as T
 
 #: The published split pattern of the vocabulary; (?U) gives \\s all Unicode white space.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-COMMON_WORDS = 1 << 17
-_SLOTS = 1 << 13
+#: Words that a task looks up together, distinct ones that it merges together, and bytes from which a word is a long one.
+LOOKED_UP, MERGED, LONG = 1 << 21, 1 << 15, 128
 _NONE = 2**31 - 1
 
 
@@ -40,84 +39,123 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _literal(value: object, kind: str) -> Column:
-    """A large constant: its JSON text is parsed once, while the plan is optimised."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), kind)
-
-
-def _hashed(entries: dict[str, object], kind: str) -> Column:
-    slots: list[dict] = [{} for _ in range(_SLOTS)]
-    for key, value in entries.items():
-        slots[zlib.crc32(key.encode()) % _SLOTS][key] = value
-    return _literal(slots, f"array<map<string, {kind}>>")
-
-
-def _look_up(table: Column, key: Column) -> Column:
-    return F.get(table, (F.crc32(key) % _SLOTS).cast("int"))[key]
-
-
-def _with(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` worked out once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def _bounds(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)])
 
 
 class BytePairs:
-    """A vocabulary as Spark expressions."""
+    """A vocabulary, which needs a token for every single byte."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = _hashed({token.hex().upper(): rank for token, rank in ranks.items()}, "int")
-        by_id = [""] * (max(ranks.values(), default=-1) + 1)
+        by_id = [b""] * (max(ranks.values()) + 1)
+        pairs = {}
         for token, rank in ranks.items():
-            by_id[rank] = token.hex()
-        self.bytes_of = _literal(by_id, "array<string>")
-        self.written = _literal([i.to_bytes(4, "little").hex() for i in range(len(by_id))], "array<string>")
-
-    def merge(self, word: Column) -> Column:
-        """The token IDs of one word."""
-
-        def step(parts: Column, _: Column) -> Column:
-            pairs = F.transform(
-                F.sequence(F.lit(0), F.greatest(F.size(parts) - 2, F.lit(0))),
-                lambda i: F.struct(F.coalesce(_look_up(self.ranks, F.concat(F.get(parts, i), F.get(parts, i + 1))), F.lit(_NONE)).alias("rank"), i.alias("at")),
-            )
-            return _with(
-                F.array_min(pairs),
-                lambda best: F.when(best["rank"] == _NONE, parts).otherwise(
-                    F.concat(
-                        F.slice(parts, F.lit(1), best["at"]),
-                        F.array(F.concat(F.get(parts, best["at"]), F.get(parts, best["at"] + 1))),
-                        F.slice(parts, best["at"] + 3, F.size(parts)),
-                    )
-                ),
-            )
-
-        def fold(code: Column) -> Column:
-            n = (F.length(code) / 2).cast("int")
-            single = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(code, i * 2 + 1, F.lit(2)))
-            merged = F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), single, step)
-            return F.transform(merged, lambda part: _look_up(self.ranks, part))
-
-        return _with(F.hex(word), lambda code: _with(_look_up(self.ranks, code), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(fold(code))))
-
-    def common(self, documents: DataFrame, words: int = COMMON_WORDS) -> Column:
-        """The IDs of the most frequent words of ``documents``, for ``encode``."""
-        each = documents.select(F.explode(split(F.col("text"))).alias("word")).groupBy("word").count()
-        top = stored(each.orderBy(F.desc("count"), "word").limit(words).select("word"), "common-words")
-        ids = top.repartition(documents.sparkSession.sparkContext.defaultParallelism).select("word", self.merge(F.col("word")).alias("ids"))
-        return _hashed({row.word: row.ids for row in ids.toLocalIterator()}, "array<int>")
-
-    def encode(self, text: Column, common: Column | None = None) -> Column:
-        """The token IDs of a text."""
-        known = (lambda word: F.coalesce(_look_up(common, word), self.merge(word))) if common is not None else self.merge
-        return F.flatten(F.transform(split(text), known))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that token IDs stand for."""
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self.bytes_of, i)), ""))
-
-    def packed(self, ids: Column) -> Column:
-        """Token IDs as little-endian 32-bit integers."""
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self.written, i)), ""))
+            by_id[rank] = token
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        self.tokens = pa.array(by_id, pa.binary())
+        self.single = np.array([ranks[bytes([i])] for i in range(256)])
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.ranks = np.array([*map(pairs.get, self.pairs.tolist())], np.int64)
+
+    @cached_property
+    def _by_token(self) -> dict[bytes, int]:
+        return {token: i for i, token in enumerate(self.tokens.to_pylist()) if token}
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of neighbouring pieces as one token."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], _NONE)
+
+    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token IDs of words of some bytes each, and how many each word has."""
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+        ids = self.single[np.frombuffer(words.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+        home, size = offsets[:-1] - offsets[0], np.diff(offsets)
+        merged, sizes, word = np.full(len(ids), -1), size.copy(), np.arange(len(words))
+        rank = np.full(len(ids), _NONE)
+        rank[:-1] = self._joined(ids[:-1], ids[1:])
+        rank[home + size - 1] = _NONE
+        while len(word):
+            start = _bounds(size)[:-1]
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), start)
+            best, at = best >> 32, best & 0xFFFFFFFF
+            more = best < _NONE
+            kept = np.repeat(more, size)
+            if not more.all():
+                over = ~more
+                merged[np.repeat(home[word[over]] - _bounds(size[over])[:-1], size[over]) + np.arange(size[over].sum())] = ids[~kept]
+                sizes[word[over]] = size[over]
+            ids[at[more]] = best[more]
+            kept[at[more] + 1] = False
+            within, word, size = (at - start)[more], word[more], size[more] - 1
+            ids, rank = ids[kept], rank[kept]
+            start = _bounds(size)[:-1]
+            at = start + within
+            rank[at] = _NONE
+            left = np.concatenate([at[within > 0] - 1, at[within < size - 1]])
+            rank[left] = self._joined(ids[left], ids[left + 1])
+        return merged[merged >= 0], sizes
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """The same for one word, by a queue of neighbours."""
+        n, rank = len(word), self._by_token.get
+        end, before = list(range(1, n + 1)), list(range(-1, n))  # of the piece that starts at a byte: its end, and where the one before starts
+        queue = [(r, i, i + 2) for i in range(n - 1) if (r := rank(word[i : i + 2])) is not None]
+        heapify(queue)
+        while queue:
+            _, start, stop = heappop(queue)
+            middle = end[start]
+            if not middle or middle >= n or end[middle] != stop:
+                continue  # one of them has become part of another piece
+            end[start], end[middle], before[stop] = stop, 0, start
+            for a, b in ((before[start], stop), (start, end[stop] if stop < n else 0)):
+                if a >= 0 and b and (r := rank(word[a:b])) is not None:
+                    heappush(queue, (r, a, b))
+        ids, start = [], 0
+        while start < n:
+            ids.append(rank(word[start : end[start]]))
+            start = end[start]
+        return ids
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The token IDs of each word."""
+        each = words.cast(pa.binary()).dictionary_encode()
+        distinct = each.dictionary
+        whole = pc.index_in(distinct, self.tokens)
+        length = pc.binary_length(distinct).to_numpy()
+        ids, sizes = whole.fill_null(0).to_numpy().copy(), np.ones(len(distinct), np.int64)
+        new = whole.is_null().to_numpy(zero_copy_only=False)
+        parts = []
+        for wanted, merge in ((new & (length < LONG), self._merge), (new & (length >= LONG), self._merge_all_long)):
+            which = np.flatnonzero(wanted)
+            for a in range(0, len(which), MERGED):
+                own = which[a : a + MERGED]
+                found, sizes[own] = merge(distinct.take(pa.array(own)))
+                parts.append((own, found))
+        starts = _bounds(sizes)
+        flat = np.empty(starts[-1], np.int32)
+        flat[starts[:-1]] = ids
+        for own, found in parts:
+            flat[np.repeat(starts[own] - _bounds(sizes[own])[:-1], sizes[own]) + np.arange(len(found))] = found
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(flat)).take(each.indices)
+
+    def _merge_all_long(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [*map(self._merge_long, words.to_pylist())]
+        return np.concatenate(ids), np.array([*map(len, ids)])
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of token IDs stands for."""
+        each = self.tokens.take(ids.flatten())
+        ends = np.frombuffer(each.buffers()[1], np.int32) if len(each) else np.zeros(1, np.int32)
+        return _binary(ends[ids.offsets.to_numpy() - ids.offsets[0].as_py()], each.buffers()[2])
+
+
+def _binary(offsets: np.ndarray, data: pa.Buffer | None) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data or pa.py_buffer(b"")])
 
 
 def split(text: Column) -> Column:
@@ -125,18 +163,33 @@ def split(text: Column) -> Column:
 
 
 def encoded(documents: DataFrame, vocabulary: BytePairs) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every document."""
-    common = vocabulary.common(documents)
-    return documents.select("doc_id", vocabulary.encode(F.col("text"), common).alias("ids"))
+    """``doc_id``, the token ``ids`` of every document, the same ``packed`` as little-endian 32-bit integers, and ``decoded``, the bytes that they stand for."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    schema = T.StructType([documents.schema["doc_id"], *T._parse_datatype_string("ids array<int>, packed binary, decoded binary").fields])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, a = batch.column("words").offsets.to_numpy(), 0
+            while a < len(batch):
+                b = max(a + 1, int(np.searchsorted(ends, ends[a] + LOOKED_UP, "right")) - 1)
+                own = batch.slice(a, b - a)
+                each = shared.value.encode(own.column("words").flatten())
+                flat = each.flatten().to_numpy()
+                bounds = each.offsets.to_numpy()[ends[a : b + 1] - ends[a]]
+                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
+                packed = _binary(bounds * 4, pa.py_buffer(flat.astype("<i4", copy=False)))
+                yield pa.RecordBatch.from_arrays([own.column("doc_id"), ids, packed, shared.value.decode(ids)], schema.names)
+                a = b
+
+    return documents.select("doc_id", split(F.col("text")).alias("words")).mapInArrow(encode, schema)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of the IDs and of the decoded bytes."""
     vocabulary = BytePairs(read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
-    tokens = encoded(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), vocabulary)
-    computed = F.struct(
+    return encoded(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary).select(
+        "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(vocabulary.packed(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return tokens.select("doc_id", F.inline(F.array(computed)))
