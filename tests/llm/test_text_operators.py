@@ -134,6 +134,16 @@ def test_word_scores_match_plain_counts(spark, folder, tmp_path, monkeypatch, of
         assert math.isclose(r.score, sum(math.log10(plain(a, b)) for a, b in zip([START, *own], own)), rel_tol=1e-9)
 
 
+def test_sums_of_pairs_have_as_many_rows_however_many_tasks_own_pairs(spark, folder, monkeypatch):
+    found, pair_sums = [], katz.pair_sums
+    monkeypatch.setattr(katz, "pair_sums", lambda *args: found.append(pair_sums(*args)) or found[-1])
+    for tokens in (1 << 21, 64):
+        monkeypatch.setattr(katz, "PART_TOKENS", tokens)
+        katz.document_scores(spark, folder)
+    one, many = ({r.kind: r["count"] for r in f.groupBy("kind").count().collect()} for f in found)
+    assert one == many and one["text"] == len(ODD) + 2
+
+
 def test_counting_words_needs_little_memory_however_many_there_are():
     rng = np.random.default_rng(4)
     texts = [" ".join(map(str, rng.integers(0, 1 << 20, 10_000))) for _ in range(400)]
